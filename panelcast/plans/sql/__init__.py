@@ -30,7 +30,7 @@ def _raw(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql(name: str, **params: str) -> str:
+def expected_sql(name: str, **params: str) -> str:
     """The SQL of ``name`` with every ``$slot`` filled."""
     template = string.Template(_raw(name))
     slots = {}
@@ -41,7 +41,7 @@ def reference_sql(name: str, **params: str) -> str:
         if slot in params:
             slots[slot] = params[slot]
         else:
-            slots[slot] = reference_sql(slot, **params)
+            slots[slot] = expected_sql(slot, **params)
     return template.substitute(slots)
 
 
@@ -53,12 +53,12 @@ def rolling_sql(n: int, direction: str = "previous", stats: list[str] | None = N
         f"CASE WHEN count({s}) OVER w = {n} THEN avg({s}) OVER w END AS {s}_rolling_{direction}_{n}"
         for s in stats
     )
-    return reference_sql("rolling_means", means=means, frame=frame)
+    return expected_sql("rolling_means", means=means, frame=frame)
 
 
 def training_sql(window: int) -> str:
     """The training table with a ``window``-row player form."""
     prev = ",\n       ".join(f"ps.{s}_rolling_previous_{window}" for s in FORM_STATS)
-    return reference_sql(
+    return expected_sql(
         "training_data", player_rolling=rolling_sql(window), previous_columns=prev, window=str(window)
     )
