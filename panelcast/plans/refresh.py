@@ -19,7 +19,7 @@ from panelcast.plans.features import PLAYER_WINDOW, player_form, training_rows
 from panelcast.plans.fixtures import next_gameweek_rows
 from panelcast.plans.histories import player_histories_table
 from panelcast.plans.ingest import fixtures_table, next_gameweek, players_table, teams_table
-from panelcast.plans.model import load_model, predict, save_model, score, train_on
+from panelcast.plans.model import BoostingParams, load_model, predict, save_model, score, train_on
 from panelcast.session import new_run_dir
 from panelcast.sources import raw
 from panelcast.sources.store import is_finished_table, list_children, read_table, write_table
@@ -58,7 +58,9 @@ def _report(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def refresh_all_into(spark: SparkSession, source_dir: str, run_dir: str) -> DataFrame:
+def refresh_all_into(
+    spark: SparkSession, source_dir: str, run_dir: str, params: BoostingParams = BoostingParams()
+) -> DataFrame:
     """Run every step into ``run_dir`` (resuming finished ones) and report
     each written table's size and gameweek range. The fitted model and its
     test score, and the next gameweek, are stored next to the tables."""
@@ -82,7 +84,7 @@ def refresh_all_into(spark: SparkSession, source_dir: str, run_dir: str) -> Data
     )
     _step(spark, run_dir, "next_gameweek", lambda: next_gameweek(t["fixtures"]))
     if _finished(spark, run_dir, "model_score") is None:
-        trained = train_on(t["training_data"])
+        trained = train_on(t["training_data"], params=params)
         path = save_model(trained.model, f"{run_dir}/model/attempt-{uuid.uuid4().hex[:12]}")
         _step(spark, run_dir, "model_score", lambda: score(trained).withColumn("model_path", F.lit(path)))
     report = None
