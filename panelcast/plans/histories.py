@@ -32,7 +32,7 @@ def latest_fetch_entries(summaries: DataFrame, known_ids: DataFrame | None = Non
     """Every history entry of each element's latest fetch, typed, with its
     0-based list position ``source_pos``. With ``known_ids`` (a one-column
     frame of ids) only those elements are kept. Exact copies of a winning
-    fetch yield repeated entries; callers deduplicate on the keys they need.
+    fetch count once.
 
     The entries are hash-partitioned by player, which the keep-first window,
     the join with players and the per-player windows downstream all reuse."""
@@ -43,6 +43,11 @@ def latest_fetch_entries(summaries: DataFrame, known_ids: DataFrame | None = Non
     fetches = join_small(
         summaries.select("element", "fetch_id", "history"), winners, ["element", "fetch_id"], "left_semi"
     )
+    # Rows equal in fetch_id are copies, so one row per element is kept
+    # before the list is exploded. The aggregate combines copies map-side: a
+    # fetch landed many times costs one row per partition in the shuffle, and
+    # its hash partitioning by element is the one the per-player steps reuse.
+    fetches = fetches.dropDuplicates(["element"])
     entries = fetches.select(
         F.col("element").alias("player_id"), F.posexplode("history").alias("source_pos", "e")
     )
@@ -60,9 +65,7 @@ def latest_fetch_entries(summaries: DataFrame, known_ids: DataFrame | None = Non
             typed.append(src.alias("gameweek"))
         else:
             typed.append(src.alias(name))
-    return entries.select(
-        "player_id", F.col("source_pos").cast("long").alias("source_pos"), *typed
-    ).repartition("player_id")
+    return entries.select("player_id", F.col("source_pos").cast("long").alias("source_pos"), *typed)
 
 
 def clean_histories(entries: DataFrame) -> DataFrame:
@@ -92,7 +95,6 @@ def quarantine_table(summaries: DataFrame, raw_players: DataFrame) -> DataFrame:
     played = F.col("team_h_score").isNotNull()
     by_round = Window.partitionBy("player_id", "gameweek")
     first_played = F.min(F.when(played, F.col("source_pos"))).over(by_round)
-    copies = Window.partitionBy("player_id", "gameweek", "source_pos").orderBy("source_pos")
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_player"))
         .when(~played, F.lit("unplayed"))
@@ -104,9 +106,8 @@ def quarantine_table(summaries: DataFrame, raw_players: DataFrame) -> DataFrame:
         "fixture",
         "gameweek",
         reason.alias("reason"),
-        F.row_number().over(copies).alias("_copy"),
     )
-    return flagged.where(F.col("reason").isNotNull() & (F.col("_copy") == 1)).drop("_copy")
+    return flagged.where(F.col("reason").isNotNull())
 
 
 def player_histories(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,7 +58,40 @@ def rolling_sql(n: int, direction: str = "previous", stats: list[str] | None = N
 
 def training_sql(window: int) -> str:
     """The training table with a ``window``-row player form."""
-    prev = ",\n       ".join(f"ps.{s}_rolling_previous_{window}" for s in FORM_STATS)
     return expected_sql(
-        "training_data", player_rolling=rolling_sql(window), previous_columns=prev, window=str(window)
+        "training_data",
+        player_rolling=rolling_sql(window),
+        previous_columns=_previous_columns(window),
+        window=str(window),
     )
+
+
+def _previous_columns(window: int) -> str:
+    return ",\n       ".join(f"ps.{s}_rolling_previous_{window}" for s in FORM_STATS)
+
+
+def on_training_sql(name: str, window: int = 1) -> str:
+    """SQL of ``name`` reading the training table with a ``window``-row
+    player form."""
+    return expected_sql(name, training_data=training_sql(window))
+
+
+def next_gameweek_features_sql() -> str:
+    """Feature rows of the next gameweek's player fixtures."""
+    return expected_sql(
+        "next_gameweek_features", player_rolling=rolling_sql(1), previous_columns=_previous_columns(1)
+    )
+
+
+def standardize_features_sql() -> str:
+    """The twelve numeric model inputs scaled by train statistics."""
+    inputs = [f"{s}_rolling_previous_1" for s in FORM_STATS] + [
+        "total_points_against_team_element",
+        "total_points_by_team_element",
+    ]
+    stats = ",\n       ".join(
+        f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS d_{c}"
+        for c in inputs
+    )
+    scaled = ",\n       ".join(f"(td.{c} - st.m_{c}) / st.d_{c} AS {c}" for c in inputs)
+    return expected_sql("standardize_features", training_data=training_sql(1), stats=stats, scaled=scaled)

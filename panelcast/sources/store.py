@@ -7,6 +7,9 @@ or resumed run writes next to earlier output instead of over it.
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,3 +58,29 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table kept in ``table_dir``. The
+    version folder is named by its UTC start time, so the newest finished
+    version is the current table; a failed write never becomes current and
+    earlier versions are left as they are."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return write_table(df, f"{table_dir.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}", partition_by)
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest finished version folder in ``table_dir``, or None."""
+    base = table_dir.rstrip("/")
+    for name in reversed(list_children(spark, base)):
+        if name.startswith("v-") and is_finished_table(spark, f"{base}/{name}"):
+            return f"{base}/{name}"
+    return None
+
+
+def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
+    """The current version of the table kept in ``table_dir``."""
+    path = current_version(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no finished version of a table in {table_dir}")
+    return read_table(spark, path, schema)

@@ -38,3 +38,16 @@ def test_quarantine_accounts_for_every_entry_once(spark):
     assert q == [(10, 1, "unplayed"), (10, 3, "duplicate_gameweek"), (99, 0, "unknown_player"),
                  (99, 1, "unknown_player")]
     assert kept + len(q) == 5 + 2
+
+
+def test_many_copies_of_the_latest_fetch_count_once(spark):
+    latest = summary(8, 10, 20, [entry(1, 4), entry(2, 0, score=None), entry(2, 5), entry(3, 6)])
+    older = summary(3, 10, 0, [entry(1, 9)])
+    other = summary(4, 11, 0, [entry(1, 2)])
+    fetches = [dict(latest) for _ in range(300)] + [older, other]
+    s, p = frames(spark, fetches, [player(10), player(11)])
+    s = s.repartition(7)
+    rows = sorted((r.player_id, r.gameweek, r.total_points) for r in player_histories_table(s, p).collect())
+    assert rows == [(10, 1, 4), (10, 2, 5), (10, 3, 6), (11, 1, 2)]
+    q = sorted((r.player_id, r.source_pos, r.reason) for r in quarantine_table(s, p).collect())
+    assert q == [(10, 1, "unplayed")]
