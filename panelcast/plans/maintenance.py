@@ -7,6 +7,10 @@
   merge finds nothing later and changes nothing.
 * The fact table is stored partitioned by gameweek, and a refresh overwrites
   only the recent gameweeks.
+* Partitions are replaced with Spark's dynamic partition overwrite. A
+  partition that a merge or refresh leaves without rows is overwritten with
+  one marker row whose ``player_id`` is NULL (stored rows always have one),
+  and readers drop marker rows; no folder is ever deleted by hand.
 * The training table is extended by the newest gameweek, with the split
   column relabelled against the new season length.
 """
@@ -25,7 +29,7 @@ from panelcast.functions.columns import time_split
 from panelcast.session import new_run_dir
 from panelcast.sources import schemas
 from panelcast.sources.csv import read_csv_table, write_csv_table
-from panelcast.sources.store import list_children, read_table, remove_own_folder, write_table
+from panelcast.sources.store import list_children, read_table, write_table
 
 # Number of hash buckets the stored history is split into.
 HISTORY_BUCKETS = 64
@@ -74,21 +78,38 @@ def build_history_store(
     return store
 
 
-def read_history_store(spark: SparkSession, store: str) -> DataFrame:
-    hist_path, _ = _history_paths(store)
-    return read_table(spark, hist_path, HISTORY_STORE_SCHEMA).select(*HISTORY_COLUMNS)
+def _stored_rows(df: DataFrame) -> DataFrame:
+    """Stored rows without the markers of emptied partitions."""
+    return df.where(F.col("player_id").isNotNull())
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, part_col: str, replaced: list[int]) -> None:
+    """Overwrite exactly the ``replaced`` partitions of the table at ``path``
+    with ``rows`` (whose partition values must lie in ``replaced``). A
+    replaced partition without rows gets one marker row, so its old files
+    are overwritten like any other partition's. Only the distinct partition
+    values of ``rows`` reach the driver, at most ``len(replaced)`` of them."""
+    present = {int(r[0]) for r in rows.select(part_col).distinct().collect()}
+    emptied = [v for v in replaced if v not in present]
+    if emptied:
+        spark = rows.sparkSession
+        part_type = rows.schema[part_col].dataType
+        keys = spark.createDataFrame([(v,) for v in emptied], f"{part_col} bigint")
+        markers = keys.select(
+            *[
+                F.col(part_col).cast(part_type).alias(f.name)
+                if f.name == part_col
+                else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in rows.schema.fields
+            ]
+        )
+        rows = rows.unionByName(markers)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
 
 
-def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, touched: list[int]) -> None:
-    """Overwrite exactly the ``touched`` bucket partitions of ``path`` with
-    ``rows``; a touched bucket left without rows is removed."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-    present = {int(r[0]) for r in rows.select("bucket").distinct().collect()}
-    for b in touched:
-        if b not in present:
-            folder = f"{path}/bucket={b}"
-            if f"bucket={b}" in list_children(spark, path):
-                remove_own_folder(spark, folder)
+def read_history_store(spark: SparkSession, store: str) -> DataFrame:
+    hist_path, _ = _history_paths(store)
+    return _stored_rows(read_table(spark, hist_path, HISTORY_STORE_SCHEMA)).select(*HISTORY_COLUMNS)
 
 
 def merge_fetch_batch_into(
@@ -99,7 +120,7 @@ def merge_fetch_batch_into(
     fetch_id) than the one applied. Returns the number of players replaced."""
     hist_path, applied_path = _history_paths(store)
     known = raw_players.select("id").distinct()
-    applied = read_table(spark, applied_path, APPLIED_SCHEMA)
+    applied = _stored_rows(read_table(spark, applied_path, APPLIED_SCHEMA))
     candidates = _latest_applied(batch, known)
     applied_now = applied.select(
         "player_id", F.col("fetch_id").alias("_applied_id"), F.col("fetched_at").alias("_applied_at")
@@ -118,37 +139,38 @@ def merge_fetch_batch_into(
     fetches = batch.join(winners, ["element", "fetch_id"], "left_semi")
     fresh = clean_histories(latest_fetch_entries(fetches, known)).withColumn("bucket", _bucket("player_id", buckets))
     in_touched = F.col("bucket").isin(touched)
-    stored = read_table(spark, hist_path, HISTORY_STORE_SCHEMA).where(in_touched)
+    stored = _stored_rows(read_table(spark, hist_path, HISTORY_STORE_SCHEMA).where(in_touched))
     kept = stored.join(newer.select("player_id"), "player_id", "left_anti")
     merged_hist = materialize(kept.unionByName(fresh.select(*kept.columns)))
-    stored_applied = read_table(spark, applied_path, APPLIED_SCHEMA).where(in_touched)
+    stored_applied = _stored_rows(read_table(spark, applied_path, APPLIED_SCHEMA).where(in_touched))
     merged_applied = materialize(
         stored_applied.join(newer.select("player_id"), "player_id", "left_anti").unionByName(
             newer.select(*stored_applied.columns)
         )
     )
-    _replace_buckets(spark, hist_path, merged_hist, touched)
-    _replace_buckets(spark, applied_path, merged_applied, touched)
+    _overwrite_partitions(merged_hist, hist_path, "bucket", touched)
+    _overwrite_partitions(merged_applied, applied_path, "bucket", touched)
     return newer.count()
 
 
 def refresh_fact_partitions(spark: SparkSession, fact: DataFrame, table: str, from_gameweek: int) -> DataFrame:
     """Recompute the fact rows of gameweeks >= ``from_gameweek`` and overwrite
     exactly those partitions of the stored table; older partitions are not
-    rewritten, and a recent partition that no longer has rows is removed."""
+    rewritten, and a recent partition that no longer has rows is overwritten
+    with a marker row that readers drop."""
     recent = materialize(fact.where(F.col("gameweek") >= from_gameweek))
-    recent.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("gameweek").parquet(table)
-    present = {int(r[0]) for r in recent.select("gameweek").distinct().collect()}
+    stored = set()
     for name in list_children(spark, table):
-        if name.startswith("gameweek=") and name[len("gameweek="):].lstrip("-").isdigit():
-            g = int(name[len("gameweek="):])
-            if g >= from_gameweek and g not in present:
-                remove_own_folder(spark, f"{table}/{name}")
+        value = name[len("gameweek="):] if name.startswith("gameweek=") else ""
+        if value.lstrip("-").isdigit() and int(value) >= from_gameweek:
+            stored.add(int(value))
+    present = {int(r[0]) for r in recent.select("gameweek").distinct().collect()}
+    _overwrite_partitions(recent, table, "gameweek", sorted(stored | present))
     return read_fact_partitions(spark, table)
 
 
 def read_fact_partitions(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(schemas.FACT_TABLE).parquet(table).select(*schemas.FACT_COLUMNS)
+    return _stored_rows(spark.read.schema(schemas.FACT_TABLE).parquet(table)).select(*schemas.FACT_COLUMNS)
 
 
 def append_latest_gameweek(

@@ -37,12 +37,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job wrote earlier in the same run."""
-    fs, hpath = _fs_path(spark, path)
-    fs.delete(hpath, True)
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new Parquet table at ``path``; fails if a table is
     already there."""

@@ -93,3 +93,20 @@ def test_partition_refresh_leaves_old_partitions(spark, data_root, tmp_path_fact
 def test_naive_baseline_score_row(spark, data_root):
     row = model.naive_baseline_score(spark, _src(data_root)).first()
     assert row.n_rows > 0 and row.r2 is not None
+
+
+def test_partition_refresh_empties_a_recent_gameweek(spark, data_root, tmp_path_factory):
+    src = _src(data_root)
+    table = str(tmp_path_factory.mktemp("parts") / "fact")
+    f = fact.fact_table_frames(spark, src).checkpoint()
+    f.write.partitionBy("gameweek").parquet(table)
+    last = f.agg(F.max("gameweek")).first()[0]
+    old = {p: os.path.getmtime(os.path.join(table, p)) for p in os.listdir(table) if p.startswith("gameweek=")}
+    shrunk = f.where(F.col("gameweek") != last)
+    out = maintenance.refresh_fact_partitions(spark, shrunk, table, last - 1)
+    assert same_rows(out, shrunk)
+    assert out.where(F.col("gameweek") == last).count() == 0
+    for p, t in old.items():
+        g = p.split("=")[1]
+        if g.isdigit() and int(g) < last - 1:
+            assert os.path.getmtime(os.path.join(table, p)) == t
