@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.operators.joins import join_small
 from panelcast.operators.materialize import materialize
 from panelcast.plans.fact import fact_table_frames
 from panelcast.plans.features import PLAYER_WINDOW, TRAIN_SHARE, training_rows
@@ -136,7 +137,7 @@ def merge_fetch_batch_into(
     if not touched:
         return 0
     winners = newer.select(F.col("player_id").alias("element"), "fetch_id")
-    fetches = batch.join(winners, ["element", "fetch_id"], "left_semi")
+    fetches = join_small(batch, winners, ["element", "fetch_id"], "left_semi")
     fresh = clean_histories(latest_fetch_entries(fetches, known)).withColumn("bucket", _bucket("player_id", buckets))
     in_touched = F.col("bucket").isin(touched)
     stored = _stored_rows(read_table(spark, hist_path, HISTORY_STORE_SCHEMA).where(in_touched))

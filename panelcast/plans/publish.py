@@ -17,7 +17,7 @@ from panelcast.operators.quality import column_profile
 from panelcast.plans.fact import fact_table_frames
 from panelcast.plans.features import PLAYER_WINDOW, player_form, training_rows
 from panelcast.plans.histories import player_histories_table, quarantine_table
-from panelcast.plans.ingest import fixtures_table, next_gameweek, players_table, teams_table
+from panelcast.plans.ingest import fixtures_table, players_table, teams_table
 from panelcast.session import new_run_dir
 from panelcast.sources import raw
 from panelcast.sources.store import read_table, write_version
@@ -53,7 +53,9 @@ def publish_teams(spark: SparkSession, source_dir: str, table_root: str) -> Data
 def publish_fixtures(spark: SparkSession, source_dir: str, table_root: str) -> DataFrame:
     """The fixtures table; reports its row count and the next gameweek."""
     written = publish(fixtures_table(raw.read_raw_fixtures(spark, source_dir)), table_root, "fixtures")
-    return _size("fixtures", written).crossJoin(next_gameweek(written))
+    pending = (F.col("started") == F.lit(False)) & F.col("event").isNotNull()
+    upcoming = F.min(F.when(pending, F.col("event"))).cast("long").alias("next_gameweek")
+    return _size("fixtures", written, upcoming)
 
 
 def publish_player_histories(spark: SparkSession, source_dir: str, table_root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 
 from panelcast.plans import publish
 from panelcast.plans.histories import quarantine_histories
+from panelcast.plans.ingest import next_gameweek_from
 from panelcast.session import new_run_dir
 from panelcast.sources.store import current_version, list_children, read_current
 
@@ -29,6 +30,7 @@ def test_reports_describe_the_written_tables(spark, data_root):
     root = new_run_dir(spark, "publish-test")
     fixtures = publish.publish_fixtures(spark, src, root).first()
     assert fixtures.num_rows == read_current(spark, f"{root}/fixtures").count()
+    assert fixtures.next_gameweek == next_gameweek_from(spark, src).first()[0]
     hist = publish.publish_player_histories(spark, src, root).first()
     stored = read_current(spark, f"{root}/player_histories")
     assert hist.num_rows == stored.count()
