@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.columns import effective_team_id, name_hash
@@ -28,13 +27,12 @@ def fact_table_from(players: DataFrame, histories: DataFrame, teams: DataFrame)
     past match is credited to that team. Players without matches or with an
     unknown team code drop out.
 
-    The name hash is computed once per player, before the join. The team
-    list has a fixed size, so it is broadcast; the player side is broadcast
-    only when a count proves it small."""
+    The name hash is computed once per player, before the join. The player
+    and team sides are each broadcast only when a count proves them small."""
     people = with_name_hash(players).select(*schemas.FACT_PLAYER_COLUMNS, "player_names_hash")
     matches = histories.drop("fixture")
-    clubs = F.broadcast(teams.select("team_code", *schemas.FACT_TEAM_COLUMNS))
-    joined = join_small(matches, people, "player_id", "inner").join(clubs, "team_code", "inner")
+    clubs = teams.select("team_code", *schemas.FACT_TEAM_COLUMNS)
+    joined = join_small(join_small(matches, people, "player_id", "inner"), clubs, "team_code", "inner")
     return joined.withColumn("effective_team_id", effective_team_id("team_code")).select(*FACT_COLUMNS)
 
 

@@ -47,11 +47,8 @@ def fixture_sides(fixtures: DataFrame) -> DataFrame:
 
 def player_fixtures_from(players: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Every player with every fixture of their current team. The team list
-    has a fixed size and is broadcast; the fixture sides are broadcast after
-    a size check."""
-    roster = players.select("player_id", "team_code").join(
-        F.broadcast(teams.select("team_code", "team_id")), "team_code", "inner"
-    )
+    and the fixture sides are each broadcast after a size check."""
+    roster = join_small(players.select("player_id", "team_code"), teams.select("team_code", "team_id"), "team_code")
     return join_small(roster, fixture_sides(fixtures), "team_id", "inner").select(*PLAYER_FIXTURE_COLUMNS)
 
 
