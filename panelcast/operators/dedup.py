@@ -16,10 +16,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | s
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_per_key(df: DataFrame, key: str, order_cols: Sequence[str], id_col: str) -> DataFrame:
-    """For each ``key`` the ``id_col`` of its greatest row by ``order_cols``
-    (compared left to right). A hash aggregate with map-side combining, so a
-    key holding a large share of the rows costs one row per partition in
-    the shuffle."""
-    latest = F.max(F.struct(*[F.col(c) for c in order_cols], F.col(id_col).alias("_id")))
-    return df.groupBy(key).agg(latest.alias("_latest")).select(key, F.col("_latest._id").alias(id_col))
+def latest_per_key(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
+    """For each ``key`` the ``order_cols`` of its greatest row by those
+    columns (compared left to right). One aggregate with map-side combining,
+    so a key holding a large share of the rows costs one row per partition
+    in the shuffle."""
+    latest = F.max(F.struct(*[F.col(c) for c in order_cols]))
+    fields = [F.col(f"_latest.{c}").alias(c) for c in order_cols]
+    return df.groupBy(key).agg(latest.alias("_latest")).select(key, *fields)

@@ -22,10 +22,14 @@ from panelcast.sources import raw, schemas
 HISTORY_COLUMNS = schemas.PLAYER_HISTORIES.fieldNames()
 
 
+def latest_fetches(summaries: DataFrame) -> DataFrame:
+    """(element, fetched_at, fetch_id) of each element's latest fetch."""
+    return latest_per_key(summaries.select("element", "fetched_at", "fetch_id"), "element", ["fetched_at", "fetch_id"])
+
+
 def latest_fetch_ids(summaries: DataFrame) -> DataFrame:
     """(element, fetch_id) of each element's latest fetch."""
-    narrow = summaries.select("element", "fetched_at", "fetch_id")
-    return latest_per_key(narrow, "element", ["fetched_at", "fetch_id"], "fetch_id")
+    return latest_fetches(summaries).select("element", "fetch_id")
 
 
 def latest_fetch_entries(summaries: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from panelcast.operators.joins import join_small
 from panelcast.operators.materialize import materialize
 from panelcast.plans.fact import fact_table_frames
 from panelcast.plans.features import PLAYER_WINDOW, TRAIN_SHARE, training_rows
-from panelcast.plans.histories import HISTORY_COLUMNS, clean_histories, latest_fetch_entries
+from panelcast.plans.histories import HISTORY_COLUMNS, clean_histories, latest_fetch_entries, latest_fetches
 from panelcast.functions.columns import time_split
 from panelcast.session import new_run_dir
 from panelcast.sources import schemas
@@ -55,13 +55,8 @@ def _history_paths(store: str) -> tuple[str, str]:
 
 def _latest_applied(summaries: DataFrame, known_ids: DataFrame) -> DataFrame:
     """(player_id, fetch_id, fetched_at) of each known player's latest fetch."""
-    ranked = summaries.select("element", "fetched_at", "fetch_id").join(
-        known_ids.select(F.col(known_ids.columns[0]).alias("element")), "element", "left_semi"
-    )
-    best = ranked.groupBy("element").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("b"))
-    return best.select(
-        F.col("element").alias("player_id"), F.col("b.fetch_id").alias("fetch_id"), F.col("b.fetched_at").alias("fetched_at")
-    )
+    known = summaries.join(known_ids.select(F.col(known_ids.columns[0]).alias("element")), "element", "left_semi")
+    return latest_fetches(known).select(F.col("element").alias("player_id"), "fetch_id", "fetched_at")
 
 
 def build_history_store(
