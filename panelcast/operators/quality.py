@@ -11,14 +11,14 @@ from pyspark.sql import types as T
 
 def validate_columns(
     df: DataFrame,
-    contract: T.StructType,
+    expected: T.StructType,
     nullable: Sequence[str] = (),
     ranges: dict[str, tuple[int, int]] | None = None,
 ) -> DataFrame:
-    """Report rule violations of ``df`` against ``contract`` without dropping
+    """Report rule violations of ``df`` against the ``expected`` schema without dropping
     or changing rows.
 
-    Rules per contract column: ``present`` (1 if missing), ``type`` (1 if the
+    Rules per expected column: ``present`` (1 if missing), ``type`` (1 if the
     type differs or the column is missing), ``not_null`` (number of NULLs;
     skipped for ``nullable`` columns) and ``range`` for columns in
     ``ranges`` (values outside ``[lo, hi]``; NULL not counted). All counts
@@ -29,7 +29,7 @@ def validate_columns(
     actual = {f.name: f.dataType for f in df.schema.fields}
     static_rows: list[tuple[str, str, int]] = []
     counted: list[tuple[str, str, F.Column]] = []
-    for field in contract.fields:
+    for field in expected.fields:
         name = field.name
         present = name in actual
         static_rows.append((name, "present", 0 if present else 1))

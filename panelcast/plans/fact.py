@@ -43,9 +43,9 @@ def fact_table_frames(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validation_report(fact: DataFrame) -> DataFrame:
-    """Violations of the fact table's 44-column contract, per column and rule."""
-    contract = schemas.FACT_TABLE
-    checked = [f for f in contract.fields if f.name not in schemas.VALIDATION_EXCLUDED]
+    """Violations of the fact table's 44-column expected schema, per column and rule."""
+    expected = schemas.FACT_TABLE
+    checked = [f for f in expected.fields if f.name not in schemas.VALIDATION_EXCLUDED]
     return validate_columns(
         fact,
         T.StructType(checked),

@@ -225,7 +225,7 @@ def _fact_schema() -> T.StructType:
 FACT_TABLE = _fact_schema()
 FACT_COLUMNS = FACT_TABLE.fieldNames()
 
-# Columns of the fact-table contract checked by validation: every fact column
+# Columns of the fact table's expected schema checked by validation: every fact column
 # except these four.
 VALIDATION_EXCLUDED = ["second_name", "kickoff_time", "player_names_hash", "effective_team_id"]
 VALIDATION_NULLABLE = [

@@ -6,11 +6,11 @@ from panelcast.plans.ingest import next_gameweek
 
 
 def test_validation_counts_without_dropping(spark):
-    contract = T.StructType([T.StructField("gameweek", T.LongType()), T.StructField("minutes", T.LongType()),
+    expected = T.StructType([T.StructField("gameweek", T.LongType()), T.StructField("minutes", T.LongType()),
                              T.StructField("name", T.StringType())])
     df = spark.createDataFrame([(0, 10), (39, None), (5, 3), (None, 1)], "gameweek long, minutes long")
     out = {(r.column_name, r.rule): r.violations for r in
-           validate_columns(df, contract, nullable=["gameweek"], ranges={"gameweek": (1, 38)}).collect()}
+           validate_columns(df, expected, nullable=["gameweek"], ranges={"gameweek": (1, 38)}).collect()}
     assert out[("gameweek", "range")] == 2
     assert out[("minutes", "not_null")] == 1
     assert out[("name", "present")] == 1 and out[("name", "type")] == 1
