@@ -51,3 +51,14 @@ def test_quarantine_counts_match_the_rejected_entries(spark, data_root):
     want = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
     assert counts == want
     assert read_current(spark, f"{root}/quarantine_histories").count() == rejected.count()
+
+
+def test_team_and_statistics_reports(spark, data_root):
+    src = os.path.join(data_root, "odd")
+    root = new_run_dir(spark, "publish-test")
+    teams = publish.publish_teams(spark, src, root).first()
+    assert (teams.table_name, teams.num_rows) == ("teams", read_current(spark, f"{root}/teams").count())
+    stats = publish.publish_player_stats(spark, src, root).first()
+    stored = read_current(spark, f"{root}/player_stats")
+    assert stats.num_rows == stored.count() and len(stored.columns) == 12
+    assert (stats.min_gameweek, stats.max_gameweek) == tuple(stored.selectExpr("min(gameweek)", "max(gameweek)").first())
