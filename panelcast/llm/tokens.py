@@ -34,29 +34,34 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
-class _Words(dict):
-    """Ids of a word with the space before it, as unsigned 16-bit numbers; None if it can't stand alone."""
+class WordIds(dict):
+    """Ids of a word with the space before it, as unsigned 16-bit numbers."""
 
     def __init__(self, encode) -> None:
         super().__init__()
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes | None:
-        if not word or word[0].isspace() or word[-1].isspace():
-            return None
         ids = array("H", self.encode(" " + word)).tobytes()
         if len(word) <= LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 
 
+class _WordsInText(WordIds):
+    """None for a word that can't stand alone, since more white space is next to it."""
+
+    def __missing__(self, word: str) -> bytes | None:
+        return None if not word or word[0].isspace() or word[-1].isspace() else super().__missing__(word)
+
+
 class TextEncoder:
     def __init__(self, vocabulary: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding(
             "byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: END_ID}
         )
-        self.words = _Words(self.encoding.encode_ordinary)
+        self.words = _WordsInText(self.encoding.encode_ordinary)
 
     def ids(self, text: str) -> bytes:
         """The ids of a text, as unsigned 16-bit numbers; the end-of-text string is its special id."""
