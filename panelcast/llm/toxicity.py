@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import slices
 from panelcast.operators.joins import join_small
 
-#: Documents' worth of prior counts, spread over the words by their frequency.
-PRIOR_DOCS = 500
-#: Standard deviations by which a word's log-odds must exceed zero to count as toxic.
+#: Prior counts, as a share of the labelled documents, spread over the words by their frequency.
+PRIOR_SHARE = 0.05
+#: A toxic word's log-odds, at least, and the standard deviations by which they must exceed zero.
+LEAST_LOG_ODDS = 3.0
 LEAST_Z = 3.0
 #: The classifier holds the words with the clearest log-odds, up to this many.
 LEXICON_WORDS = 20_000
@@ -76,18 +77,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lexicon(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
     """Words whose presence speaks for a toxic document, with their log-odds."""
-    prior = F.lit(PRIOR_DOCS) * (F.col("toxic_docs") + F.col("clean_docs")) / F.lit(toxic + clean)
+    prior_docs = PRIOR_SHARE * (toxic + clean)
+    prior = F.lit(PRIOR_SHARE) * (F.col("toxic_docs") + F.col("clean_docs"))
 
     def log_odds(docs: str, total: int) -> Column:
         with_word = F.col(docs) + prior
-        return F.log(with_word / (F.lit(total + PRIOR_DOCS + 1) - with_word))
+        return F.log(with_word / (F.lit(total + prior_docs + 1) - with_word))
 
     spread = F.sqrt(1 / (F.col("toxic_docs") + prior) + 1 / (F.col("clean_docs") + prior))
     return (
         counts.where(~F.col("word").isin(" ", ""))
         .withColumn("log_odds", log_odds("toxic_docs", toxic) - log_odds("clean_docs", clean))
         .withColumn("z", F.col("log_odds") / spread)
-        .where(F.col("z") >= LEAST_Z)
+        .where((F.col("z") >= LEAST_Z) & (F.col("log_odds") >= LEAST_LOG_ODDS))
     )
 
 
@@ -133,9 +135,12 @@ def find_passages(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, li
 
 
 def evidence(best: np.ndarray, n_words: np.ndarray, rate: float) -> np.ndarray:
-    """Minus the log of the chance that a clean text of this length has a passage as good."""
+    """How unlikely it is that a clean text of this length has a passage as good.
+
+    Minus the log of that chance, on a logarithmic scale: once it is small, it hardly matters how small.
+    """
     expected = rate * np.maximum(n_words, 1) * np.exp(-best)
-    return -np.log(np.maximum(-np.expm1(-expected), 1e-300))
+    return np.log1p(-np.log(np.maximum(-np.expm1(-expected), 1e-300)))
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[list[tuple[int, int, float]]]]:
@@ -144,7 +149,7 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list
     best = np.array([max((s for _, _, s in runs), default=0.0) for runs in found])
     odds = model.intercept + model.slope * evidence(best, n_words, model.rate)
     least = [np.log(model.rate * max(n, 1) / SIGNIFICANT) for n in n_words]
-    return 1 / (1 + np.exp(-odds)), [[r for r in runs if r[2] >= s] for runs, s in zip(found, least, strict=True)]
+    return 0.5 * (1 + np.tanh(0.5 * odds)), [[r for r in runs if r[2] >= s] for runs, s in zip(found, least, strict=True)]
 
 
 def _calibrate(model: ToxicityModel, rows: list) -> None:
@@ -156,22 +161,43 @@ def _calibrate(model: ToxicityModel, rows: list) -> None:
         return
     clean = toxic == 0
     model.rate = float(clean.sum() / (np.maximum(n_words[clean], 1) * np.exp(-best[clean])).sum())
-    x = np.c_[np.ones(len(rows)), evidence(best, n_words, model.rate)]
-    weights = np.array([-2.0, 0.5])
+    model.intercept, model.slope = logistic(evidence(best, n_words, model.rate), toxic)
+
+
+def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Intercept and slope of a logistic curve, with a small penalty so that separable data have one too.
+
+    Newton's steps are halved until they improve the fit; the scale of `x` doesn't matter.
+    """
+    scale = max(float(x.std()), 1e-9)
+    x = np.c_[np.ones(len(x)), x / scale]
+
+    def loss(weights: np.ndarray) -> float:
+        odds = x @ weights
+        return float(np.logaddexp(0, odds).sum() - y @ odds + 0.5 * weights @ weights)
+
+    weights = np.zeros(2)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (p - toxic) + 1e-2 * weights
-        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), gradient)
-    model.intercept, model.slope = map(float, weights)
+        p = 0.5 * (1 + np.tanh(0.5 * (x @ weights)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), x.T @ (p - y) + weights)
+        while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(weights[0]), float(weights[1] / scale)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the documents that `labels` (doc_id, toxic) marks 1 or 0.
 
-    Unlabelled rows and null marks are left out; a document marked both ways counts as
-    toxic. Without labels of both kinds, the model finds nothing toxic.
+    Unlabelled rows and null marks are left out; copies of a text count once, and as toxic
+    if any of them is marked so. Without labels of both kinds, the model finds nothing toxic.
     """
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    hashed = join_small(docs.select("doc_id", F.xxhash64("text").alias("text_hash")), marks, "doc_id")
+    once = hashed.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    marks = once.select("doc_id", "toxic").dropDuplicates(["doc_id"]).checkpoint()
     train = join_small(docs.select("doc_id", "text"), marks, "doc_id")
     counts = (
         train.select("doc_id", "text", "toxic")
