@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 # clubs they replace in the following season's numbering.
 EFFECTIVE_TEAM_CODES: dict[int, int] = {91: 90, 54: 102, 17: 49}
 
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # 2^(32*(7-i)) mod 10^8 for the eight 32-bit chunks of a SHA-256 digest.
 _HASH_MODULUS = 100_000_000
 _CHUNK_WEIGHTS = [pow(2, 32 * (7 - i), _HASH_MODULUS) for i in range(8)]
 
 
 def parse_decimal(col: Column | str) -> Column:
-    """Quoted decimal text to double: blanks around it are ignored; empty,
-    non-numeric or NaN text gives NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    d = F.trim(c).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Quoted decimal text to double: blanks around it are ignored; empty text
+    and text that isn't a finite decimal number (``1.5d``, ``0x1p3``,
+    ``Infinity``, ``NaN``) gives NULL."""
+    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    d = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    return F.when(F.abs(d) < float("inf"), d)
 
 
 def parse_utc_timestamp(col: Column | str) -> Column:

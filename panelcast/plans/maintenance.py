@@ -11,7 +11,7 @@
   partition that a merge or refresh leaves without rows is overwritten with
   one marker row whose ``player_id`` is NULL (stored rows always have one),
   and readers drop marker rows; no folder is ever deleted by hand.
-* The training table is extended by the newest gameweek, with the split
+* The training table is extended by the rows it lacks, with the split
   column relabelled against the new season length.
 """
 
@@ -172,20 +172,20 @@ def read_fact_partitions(spark: SparkSession, table: str) -> DataFrame:
 def append_latest_gameweek(
     spark: SparkSession, fact: DataFrame, stored_path: str, out_path: str, window: int = PLAYER_WINDOW
 ) -> DataFrame:
-    """Extend the stored training table by the fact table's newest gameweek
-    ``G`` and relabel the split of every row against ``G``. Stored rows keep
-    their features (they depend only on earlier rows); rows of ``G`` already
-    stored are not added twice. The result is written to the new folder
-    ``out_path``."""
+    """Extend the stored training table by every row of the fact table that it
+    lacks, whichever gameweeks these are from, and relabel the split of all
+    rows against the newest gameweek. Stored rows keep their features (they
+    depend only on earlier gameweeks) and are not added twice. The result is
+    written to the new folder ``out_path``."""
     fact = materialize(fact)
     g = fact.agg(F.max("gameweek")).first()[0]
     stored = read_table(spark, stored_path)
-    have_g = stored.where(F.col("gameweek") == g).limit(1).count() > 0 if g is not None else True
     columns = stored.columns
     rows = stored.drop("set")
-    if not have_g:
-        new_rows = training_rows(fact, window, max_gameweek=g).where(F.col("gameweek") == g).drop("set")
-        rows = rows.unionByName(new_rows)
+    if g is not None:
+        keys = ["player_id", "gameweek"]
+        missing = training_rows(fact, window, max_gameweek=g).join(stored.select(keys), keys, "left_anti")
+        rows = rows.unionByName(missing.drop("set"))
     relabelled = rows.withColumn("set", time_split("gameweek", F.lit(g), window, TRAIN_SHARE)).select(*columns)
     write_table(relabelled, out_path)
     return read_table(spark, out_path)

@@ -234,8 +234,3 @@ VALIDATION_NULLABLE = [
     "chance_of_playing_next_round",
     "chance_of_playing_this_round",
 ]
-
-
-def sql_type_name(dt: T.DataType) -> str:
-    """The SQL name of a column type, as in ``bigint`` or ``timestamp``."""
-    return dt.simpleString()

@@ -49,3 +49,10 @@ def test_time_split_compares_in_double_precision(spark):
 def test_parse_decimal(spark):
     df = spark.createDataFrame([(" 1.5 ",), ("",), ("abc",), ("NaN",), (None,), ("0.47",)], "t string")
     assert [r[0] for r in df.select(parse_decimal("t")).collect()] == [1.5, None, None, None, None, 0.47]
+
+
+def test_parse_decimal_takes_finite_decimal_numbers_only(spark):
+    texts = ["1.5d", "0x1p3", "Infinity", "1e999", "NaN", " -2.5 ", "3.", ".5", "1e2"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.d for r in rows.select("i", parse_decimal("t").alias("d")).orderBy("i").collect()]
+    assert got == [None, None, None, None, None, -2.5, 3.0, 0.5, 100.0]

@@ -4,10 +4,10 @@ from panelcast.operators.form import group_period_means
 from panelcast.operators.rolling import from_previous_period, rolling_means
 from panelcast.plans.features import team_form, with_team_form
 
-# Points of two players; player 283 has no row at gameweek 7.
+# Points of two players; player 283 has no row at gameweek 8.
 GOLDEN = {
-    283: [(1, 12), (2, 2), (3, 8), (4, 3), (5, 10), (6, 3), (8, 5), (9, 2)],
-    427: [(1, 2), (2, 8), (3, 6), (4, 10), (5, 5), (6, 9), (7, 10), (8, 6), (9, 7)],
+    283: [(1, 12), (2, 2), (3, 8), (4, 3), (5, 10), (6, 3), (9, 5), (10, 2)],
+    427: [(1, 2), (2, 8), (3, 6), (4, 10), (5, 5), (6, 9), (8, 10), (9, 6), (10, 7)],
 }
 EXPECTED_5 = {
     283: [None, None, None, None, 7.0, 5.2, 5.8, 4.6],
