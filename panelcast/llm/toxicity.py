@@ -138,9 +138,11 @@ def evidence(best: np.ndarray, n_words: np.ndarray, rate: float) -> np.ndarray:
     """How unlikely it is that a clean text of this length has a passage as good.
 
     Minus the log of that chance, on a logarithmic scale: once it is small, it hardly matters how small.
+    A text without a toxic word has no evidence against it, however short it is.
     """
     expected = rate * np.maximum(n_words, 1) * np.exp(-best)
-    return np.log1p(-np.log(np.maximum(-np.expm1(-expected), 1e-300)))
+    chance = np.where(best > 0, -np.expm1(-expected), 1.0)
+    return np.log1p(-np.log(np.maximum(chance, 1e-300)))
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[list[tuple[int, int, float]]]]:
