@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.plans.fact import fact_table_from
+from panelcast.plans.fact import fact_table_frames, fact_table_from
 from panelcast.plans.features import PLAYER_WINDOW, player_form, training_rows
 from panelcast.plans.fixtures import next_gameweek_rows
 from panelcast.plans.histories import player_histories_table
@@ -22,7 +22,14 @@ from panelcast.plans.ingest import fixtures_table, next_gameweek, players_table,
 from panelcast.plans.model import BoostingParams, load_model, predict, save_model, score, train_on
 from panelcast.session import new_run_dir
 from panelcast.sources import raw
-from panelcast.sources.store import is_finished_table, list_children, read_table, write_table
+from panelcast.sources.store import (
+    is_finished_table,
+    list_children,
+    read_current,
+    read_table,
+    write_table,
+    write_version,
+)
 
 STEPS = ["players", "teams", "fixtures", "player_histories", "fact_table", "player_stats", "training_data"]
 # Column holding the period of each table, for the size report.
@@ -101,18 +108,24 @@ def saved_model_path(spark: SparkSession, run_dir: str) -> str:
 
 
 def predict_next_gameweek_into(spark: SparkSession, source_dir: str, run_dir: str) -> DataFrame:
-    """Score every player fixture of the next gameweek with the model saved
-    in ``run_dir`` (training it first if the run has none) and store the
-    predictions there."""
-    refresh_all_into(spark, source_dir, run_dir)
-    model = load_model(saved_model_path(spark, run_dir))
-    players = read_table(spark, _finished(spark, run_dir, "players"))
-    teams = read_table(spark, _finished(spark, run_dir, "teams"))
-    fixtures = read_table(spark, _finished(spark, run_dir, "fixtures"))
-    fact = read_table(spark, _finished(spark, run_dir, "fact_table"))
-    rows = next_gameweek_rows(players, teams, fixtures, fact)
-    scored = predict(model, rows).select("player_id", "fixture_id", "gameweek", "predicted_points")
-    return _step(spark, run_dir, "predictions", lambda: scored)
+    """Score the next gameweek of the raw tables, as they are now, with the
+    model saved in ``run_dir``; a run without one is trained first."""
+    if _finished(spark, run_dir, "model_score") is None:
+        refresh_all_into(spark, source_dir, run_dir)
+    return score_next_gameweek(spark, source_dir, saved_model_path(spark, run_dir), f"{run_dir}/predictions")
+
+
+def score_next_gameweek(spark: SparkSession, source_dir: str, model_path: str, table_dir: str) -> DataFrame:
+    """Predictions of a saved model for every player fixture of the next
+    gameweek. They become the current version of the table in ``table_dir``,
+    in place of the predictions before."""
+    players = players_table(raw.read_raw_players(spark, source_dir))
+    teams = teams_table(raw.read_raw_teams(spark, source_dir))
+    fixtures = fixtures_table(raw.read_raw_fixtures(spark, source_dir))
+    rows = next_gameweek_rows(players, teams, fixtures, fact_table_frames(spark, source_dir))
+    scored = predict(load_model(model_path), rows)
+    write_version(scored.select("player_id", "fixture_id", "gameweek", "predicted_points"), table_dir)
+    return read_current(spark, table_dir)
 
 
 # ------------------------------------------------------------ table queries
