@@ -7,10 +7,10 @@ register with the probability Jaccard similarity of the two bags. Shingles stop
 arriving once no register can change. Signatures that share a band become
 candidates, and these are verified on their whole shingle sets.
 
-Exact copies are one text from the start, and the texts of a bucket are compared
-with one of them only, never all with each other. Then the groups found so far
-count as one text each and every bucket compares with another one, for as long as
-that finds further links.
+Exact copies are one text from the start, and the texts of a bucket are first
+compared with one of them only. Then those that are still apart meet: all of them in
+a bucket of a few texts; in a larger one, a text stands for each group found so far
+and meet a few that are drawn, for as long as that finds links.
 """
 
 from __future__ import annotations
@@ -37,6 +37,12 @@ BAND_REGISTERS = 4
 LEAST_AGREEING = 32
 #: Texts of a bucket that are all compared with each other; larger buckets take turns.
 FEW_TEXTS = 16
+#: Texts drawn in a larger bucket that all others are compared with in one turn.
+DRAWN_TEXTS = 8
+#: Rows of buckets, pairs or links that one task takes.
+TASK_ROWS = 100_000
+#: Texts whose shingle sets one task writes.
+TASK_TEXTS = 1_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -121,6 +127,11 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(2), sets], ["node", "shingles"])
 
 
+def _tasks(rows: int) -> int:
+    """Tasks for a narrow table; without this, a few rows would be spread over as many files as a large table."""
+    return 1 + rows // TASK_ROWS
+
+
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """The buckets (one, two or three bands that follow each other) that several texts fall into."""
     n = REGISTERS // BAND_REGISTERS
@@ -130,76 +141,114 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
         for more in range(3)
     ]
     buckets = texts.where(F.size("bands") > 0).select("node", F.explode(F.array(*keys)).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").select("bucket").checkpoint()
-    return buckets.join(shared, "bucket").select("bucket", "node").checkpoint()
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").checkpoint()
+    return buckets.join(shared, "bucket").select("bucket", "node", "texts").checkpoint()
 
 
-def _candidates(buckets: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) of texts that share a bucket, in proportion to the texts.
+def _first_candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b): the text of each bucket that shares most buckets with others meets the rest.
 
-    At first each bucket's smallest text meets the others. Once texts have roots, one text
-    stands for each root: these all meet in a bucket of a few, and in a larger one they
-    meet a text drawn at random.
+    Edited copies resemble their original more than each other, and so share more with it.
     """
-    if roots is None:
-        first = buckets.groupBy("bucket").agg(F.min("node").alias("b")).checkpoint()
-        return buckets.join(first, "bucket").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    rooted = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    buckets = rooted.groupBy("bucket", "root").agg(F.min("node").alias("node")).checkpoint()
-    drawn = F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn)))
-    first = buckets.groupBy("bucket").agg(drawn.alias("b"), F.count("*").alias("texts")).where("texts > 1").checkpoint()
-    buckets = buckets.join(first, "bucket")
-    few = buckets.where(F.col("texts") <= FEW_TEXTS).groupBy("bucket").agg(F.collect_list("node").alias("nodes"))
-    met = F.expr("flatten(transform(nodes, a -> transform(filter(nodes, b -> b < a), b -> struct(a AS a, b AS b))))")
-    of_few = few.select(F.explode(met).alias("pair")).select("pair.a", "pair.b")
-    of_many = buckets.where((F.col("texts") > FEW_TEXTS) & (F.col("node") != F.col("b")))
-    return of_few.union(of_many.select(F.greatest("node", "b"), F.least("node", "b"))).distinct()
-
-
-def _verified(docs: DataFrame, texts: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
-    """The candidate pairs whose shingle sets have the wanted Jaccard similarity."""
-
-    def of(side: str, frame: DataFrame, column: str) -> DataFrame:
-        return frame.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
-
-    agreeing = F.filter(F.arrays_zip("marks_a", "marks_b"), lambda pair: pair["marks_a"] == pair["marks_b"])
-    pairs = (
-        candidates.join(of("a", texts, "marks"), "a")
-        .join(of("b", texts, "marks"), "b")
-        .where(F.size(agreeing) >= LEAST_AGREEING)
-        .select("a", "b")
-        .checkpoint()
-    )
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    where = texts.join(needed, "node").select("doc_id", "node", "text_key").checkpoint()
-    sets = (
-        join_small(docs.select("doc_id", "text"), where, "doc_id")
-        .where(F.unhex(F.md5("text")) == F.col("text_key"))
-        .select("doc_id", "text", "node")
-        .mapInArrow(_shingle_sets, "node long, shingles array<long>")
-        .dropDuplicates(["node"])
-        .checkpoint()
+    shared = buckets.groupBy("node").agg(F.sum("texts").alias("shared"))
+    first = buckets.join(shared, "node").groupBy("bucket").agg(F.max_by("node", F.struct("shared", "node")).alias("b"))
+    met = buckets.join(first, "bucket").where("node <> b")
+    return met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
+
+
+def _candidates(buckets: DataFrame, roots: DataFrame, turn: int, tasks: int) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket and have different roots, in proportion to the texts.
+
+    In a bucket of a few texts all of them meet. In a larger one, a text drawn at random
+    stands for each root: a few of these all meet, more of them meet some that are drawn.
+    """
+
+    def drawn(draw: int) -> F.Column:
+        return F.min_by(F.struct("node", "root"), F.xxhash64("node", "bucket", F.lit(turn * DRAWN_TEXTS + draw)))
+
+    rooted = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).coalesce(tasks)
+    stands_for = F.when(F.col("texts") <= FEW_TEXTS, F.col("node")).otherwise(F.col("root"))
+    met = rooted.groupBy("bucket", "root", stands_for.alias("stands_for")).agg(drawn(0).alias("of"))
+    met = met.select("bucket", "root", "of.node").coalesce(tasks).checkpoint()
+    several = (
+        met.groupBy("bucket")
+        .agg(
+            F.count("*").alias("texts"),
+            F.min("root").alias("least"),
+            F.max("root").alias("most"),
+            F.array_distinct(F.array(*(drawn(k) for k in range(DRAWN_TEXTS)))).alias("drawn"),
+        )
+        .where("least < most")
+        .select("bucket", "texts", "drawn")
     )
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (
-        pairs.join(of("a", sets, "shingles"), "a")
-        .join(of("b", sets, "shingles"), "b")
-        .where(common >= similarity * (F.size("shingles_a") + F.size("shingles_b") - common))
-        .select("a", "b")
+    met = met.join(several, "bucket").coalesce(tasks).checkpoint()
+    few = met.where(F.col("texts") <= FEW_TEXTS).groupBy("bucket").agg(F.collect_list(F.struct("node", "root")).alias("of"))
+    pairs = F.expr(
+        "flatten(transform(of, a -> transform(filter(of, b -> b.node < a.node AND b.root <> a.root),"
+        " b -> struct(a.node AS a, b.node AS b))))"
     )
+    of_few = few.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b")
+    of_many = met.where(F.col("texts") > FEW_TEXTS).select("node", "root", F.explode("drawn").alias("b"))
+    of_many = of_many.where("root <> b.root").select(F.greatest("node", "b.node"), F.least("node", "b.node"))
+    both = of_few.union(of_many)
+    return both.coalesce(tasks).distinct()
+
+
+class _Verifier:
+    """Finds the candidates that have the wanted Jaccard similarity; keeps the shingle sets it has made."""
+
+    def __init__(self, docs: DataFrame, texts: DataFrame, similarity: float, tasks: int) -> None:
+        self.docs, self.texts, self.similarity, self.tasks = docs, texts, similarity, tasks
+        self.sets = docs.sparkSession.createDataFrame([], "node long, shingles array<long>")
+
+    def links(self, candidates: DataFrame) -> DataFrame:
+        candidates = candidates.coalesce(self.tasks).checkpoint()
+        agreeing = F.filter(F.arrays_zip("one", "other"), lambda pair: pair["one"] == pair["other"])
+        pairs = self._of_both(candidates, self.texts, "marks").where(F.size(agreeing) >= LEAST_AGREEING)
+        pairs = pairs.select("a", "b").coalesce(self.tasks).checkpoint()
+        self._make_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        common = F.size(F.array_intersect("one", "other"))
+        alike = common >= self.similarity * (F.size("one") + F.size("other") - common)
+        found = self._of_both(pairs, self.sets, "shingles").where(alike)
+        return found.select("a", "b").coalesce(self.tasks).checkpoint()
+
+    @staticmethod
+    def _of_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+        """The pairs with a column of both their texts, as `one` and `other`."""
+        sides = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+        both = join_small(nodes.select("node", column), sides, "node").groupBy("a", "b").agg(F.collect_list(column).alias("of"))
+        return both.select("a", "b", F.col("of")[0].alias("one"), F.col("of")[1].alias("other"))
+
+    def _make_sets(self, nodes: DataFrame) -> None:
+        missing = nodes.join(self.sets.select("node"), "node", "left_anti")
+        where = self.texts.join(missing, "node").select("doc_id", "node", "text_key").coalesce(self.tasks).checkpoint()
+        if where.isEmpty():
+            return
+        made = (
+            join_small(self.docs.select("doc_id", "text"), where, "doc_id")
+            .where(F.unhex(F.md5("text")) == F.col("text_key"))
+            .select("doc_id", "text", "node")
+            .mapInArrow(_shingle_sets, "node long, shingles array<long>")
+            .dropDuplicates(["node"])
+            .coalesce(1 + where.count() // TASK_TEXTS)
+            .checkpoint()
+        )
+        self.sets = self.sets.union(made)
 
 
 def _roots(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The root of every text that resembles another; looks on for as long as that joins more texts."""
     buckets = _shared_buckets(texts)
-    roots, turn = None, 0
+    tasks = _tasks(buckets.count())
+    buckets = buckets.coalesce(tasks)
+    verifier = _Verifier(docs, texts.coalesce(_tasks(texts.count())), similarity, tasks)
+    roots, turn = connected(verifier.links(_first_candidates(buckets))), 1
     while True:
-        links = _verified(docs, texts, _candidates(buckets, roots, turn), similarity).checkpoint()
-        if turn and links.isEmpty():
+        links = verifier.links(_candidates(buckets, roots, turn, tasks))
+        if links.isEmpty():
             return roots
-        if roots is not None:
-            links = links.union(roots.toDF("a", "b"))
-        roots, turn = connected(links), turn + 1
+        roots, turn = connected(links.union(roots.toDF("a", "b"))), turn + 1
+        buckets = buckets.where(F.col("texts") > FEW_TEXTS)  # all texts of the others have met
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -211,14 +260,16 @@ def connected(links: DataFrame) -> DataFrame:
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = links.distinct().checkpoint()
-    before = None
+    tasks = _tasks(links.count())
+    links, before = links.coalesce(tasks), None
     while True:
         both = links.union(links.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.coalesce(tasks).distinct().coalesce(tasks)
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        links = small.where("a <> b").distinct().checkpoint()
+        links = small.where("a <> b").coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
