@@ -10,7 +10,7 @@ candidates, and these are verified on their whole shingle sets.
 Exact copies are one text from the start, and the texts of a bucket are first
 compared with one of them only. Then those that are still apart meet: all of them in
 a bucket of a few texts; in a larger one, a text stands for each group found so far
-and meet a few that are drawn, for as long as that finds links.
+and meets a few that are drawn, for as long as that finds links.
 """
 
 from __future__ import annotations
