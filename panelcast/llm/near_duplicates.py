@@ -195,17 +195,22 @@ def _candidates(buckets: DataFrame, roots: DataFrame, turn: int, tasks: int) ->
 
 
 class _Verifier:
-    """Finds the candidates that have the wanted Jaccard similarity; keeps the shingle sets it has made."""
+    """Finds the candidates that have the wanted Jaccard similarity.
+
+    Keeps the shingle sets it has made and the pairs it has compared, so that neither is done again.
+    """
 
     def __init__(self, docs: DataFrame, texts: DataFrame, similarity: float, tasks: int) -> None:
         self.docs, self.texts, self.similarity, self.tasks = docs, texts, similarity, tasks
         self.sets = docs.sparkSession.createDataFrame([], "node long, shingles array<long>")
+        self.compared = docs.sparkSession.createDataFrame([], "a long, b long")
 
     def links(self, candidates: DataFrame) -> DataFrame:
         candidates = candidates.coalesce(self.tasks).checkpoint()
         agreeing = F.filter(F.arrays_zip("one", "other"), lambda pair: pair["one"] == pair["other"])
         pairs = self._of_both(candidates, self.texts, "marks").where(F.size(agreeing) >= LEAST_AGREEING)
-        pairs = pairs.select("a", "b").coalesce(self.tasks).checkpoint()
+        pairs = pairs.select("a", "b").join(self.compared, ["a", "b"], "left_anti").coalesce(self.tasks).checkpoint()
+        self.compared = self.compared.union(pairs)
         self._make_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         common = F.size(F.array_intersect("one", "other"))
         alike = common >= self.similarity * (F.size("one") + F.size("other") - common)
