@@ -1,10 +1,9 @@
 """Groups of near-duplicate documents by ProbMinHash signatures.
 
-A document is a bag of five-word shingles, weighted by their counts. Each shingle
-is a stream of random arrivals whose rate is its weight; every register of the
-signature keeps the first shingle to arrive there, so two signatures agree in a
-register with the probability Jaccard similarity of the two bags. Shingles stop
-arriving once no register can change. Signatures that share a band become
+A document is a set of five-word shingles. Each shingle is a stream of random
+arrivals; every register of the signature keeps the first shingle to arrive there,
+so two signatures agree in a register with the probability Jaccard similarity of the
+two sets (ProbMinHash, all weights being one). Shingles stop arriving once no register can change. Signatures that share a band become
 candidates, and these are verified on their whole shingle sets.
 
 Exact copies are one text from the start, and the texts of a bucket are first
@@ -47,8 +46,8 @@ TASK_TEXTS = 1_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of every text, sorted: row, 48-bit hash and count.
+def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of every text, sorted: row and 48-bit hash.
 
     Words are lower-case and parted by white space. A shorter text is one shingle; an
     empty one has none.
@@ -71,13 +70,11 @@ def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np
     empty = pc.equal(pc.utf8_trim_whitespace(pc.fill_null(texts, "")), "").to_numpy(zero_copy_only=False)
     keep = begins_here & ~empty[row.astype(np.int64)]
     key = np.sort(row[keep] << np.uint64(48) | mix(joined[keep]) >> np.uint64(16))
-    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.empty(0, np.int64)
-    count = np.diff(np.r_[first, len(key)])
-    key = key[first]
-    return (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1), count
+    key = key[np.r_[True, key[1:] != key[:-1]]] if len(key) else key
+    return (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1)
 
 
-def signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
+def signatures(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
     """ProbMinHash: per row and register, the shingle that arrives there first."""
     arrived = np.full(rows * REGISTERS, np.inf)
     winner = np.zeros(rows * REGISTERS, np.uint64)
@@ -85,7 +82,7 @@ def signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, rows: i
     while len(row):
         stream = stream + _STEP
         drawn = mix(stream)
-        time = time - np.log(((drawn >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / weight
+        time = time - np.log(((drawn >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53)
         register = row * REGISTERS + (drawn & np.uint64(REGISTERS - 1)).astype(np.int64)
         early = np.flatnonzero(time < arrived[register])
         np.minimum.at(arrived, register[early], time[early])
@@ -93,15 +90,15 @@ def signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, rows: i
         winner[register[won]] = shingle[won]
         latest = arrived.reshape(rows, REGISTERS).max(axis=1)
         on = time < latest[row]
-        row, shingle, weight, stream, time = row[on], shingle[on], weight[on], stream[on], time[on]
+        row, shingle, stream, time = row[on], shingle[on], stream[on], time[on]
     return winner.reshape(rows, REGISTERS)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = batch.column(1)
-        row, shingle, weight = shingles(texts)
-        signature = signatures(row, shingle, weight, len(texts))
+        row, shingle = shingles(texts)
+        signature = signatures(row, shingle, len(texts))
         filled = np.bincount(row, minlength=len(texts)) > 0
         bands = np.zeros((len(texts), REGISTERS // BAND_REGISTERS), np.uint64)
         for k in range(BAND_REGISTERS):
@@ -121,7 +118,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        row, shingle, _ = shingles(batch.column(1))
+        row, shingle = shingles(batch.column(1))
         offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
         sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle.astype(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column(2), sets], ["node", "shingles"])
