@@ -1,21 +1,22 @@
-"""Groups of near-duplicate documents by ProbMinHash signatures.
-
-A document is a set of five-word shingles. Each shingle is a stream of random
-arrivals; every register of the signature keeps the first shingle to arrive there,
-so two signatures agree in a register with the probability Jaccard similarity of the
-two sets (ProbMinHash, all weights being one). Shingles stop arriving once no register can change. Signatures that share a band become
-candidates, and these are verified on their whole shingle sets.
-
-Exact copies are one text from the start, and the texts of a bucket are first
-compared with one of them only. Then those that are still apart meet: all of them in
-a bucket of a few texts; in a larger one, a text stands for each group found so far
-and meets a few that are drawn, for as long as that finds links.
+"""Groups of near-duplicate documents: signatures find most links, an exact search the rest.
+
+A document is a set of five-word shingles. Each shingle is a stream of random arrivals;
+every register of the signature keeps the first shingle to arrive there, so two signatures
+agree in a register with the probability Jaccard similarity of the two sets (ProbMinHash,
+all weights being one). Shingles stop arriving once no register can change. Texts whose
+signatures share a band are compared with one of them, on their whole shingle sets. Exact
+copies are one text from the start.
+
+That joins most texts of large groups at a low cost. What it misses is found exactly: with
+all shingles in one order, two sets of the wanted similarity share one of the first few of
+either. Texts that share such a shingle and are still apart are all compared.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -34,10 +35,14 @@ BAND_REGISTERS = 4
 #: Candidates whose signatures agree in fewer registers than this aren't verified:
 #: at a similarity of 0.8 that is six standard deviations below what is expected.
 LEAST_AGREEING = 32
-#: Texts of a bucket that are all compared with each other; larger buckets take turns.
-FEW_TEXTS = 16
-#: Texts drawn in a larger bucket that all others are compared with in one turn.
-DRAWN_TEXTS = 8
+#: Texts that are looked at, at least, to learn which shingles are common; beyond that, one in so many.
+LEAST_SAMPLE = 8_000
+SAMPLE_EVERY = 16
+#: Looked-at texts that hold a common shingle. It comes late in the order, so that few texts share an early one.
+COMMON_TEXTS = 4
+#: Texts on either side of a block of comparisons, and shingles that are counted at once.
+BLOCK_TEXTS = 500
+BLOCK_SHINGLES = 4_096
 #: Rows of buckets, pairs or links that one task takes.
 TASK_ROWS = 100_000
 #: Texts whose shingle sets one task writes.
@@ -94,7 +99,30 @@ def signatures(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
     return winner.reshape(rows, REGISTERS)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def early_shingles(
+    row: np.ndarray, shingle: np.ndarray, rows: int, similarity: float, common: tuple[np.ndarray, np.ndarray]
+) -> pa.ListArray:
+    """Per row the first shingles in the common order, as many as it takes to share one with every similar set.
+
+    `common` has the common shingles, sorted, and in how many texts they were seen. A set that is
+    similar to one of n shingles holds at least similarity * n of them, so it can miss only the others.
+    """
+    seen = np.zeros(len(shingle), np.int64)
+    if len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], shingle), len(common[0]) - 1)
+        seen = np.where(common[0][at] == shingle, common[1][at], 0)
+    shingle = shingle[np.argsort(row << 32 | seen, kind="stable")]
+    sizes = np.bincount(row, minlength=rows)
+    first = np.where(sizes > 0, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, 0)
+    first = np.minimum(first, sizes)
+    within = np.arange(len(shingle)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    early = shingle[within < np.repeat(first, sizes)]
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(first)].astype(np.int32)), pa.array(early.astype(np.int64)))
+
+
+def _sign(
+    batches: Iterator[pa.RecordBatch], similarity: float, common: tuple[np.ndarray, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = batch.column(1)
         row, shingle = shingles(texts)
@@ -111,11 +139,26 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(key, pa.binary()),
                 pa.array([list(b) if f else [] for b, f in zip(bands.view(np.int64), filled, strict=True)], pa.list_(pa.int64())),
                 pa.array(list(marks), pa.list_(pa.int16())),
+                early_shingles(row, shingle, len(texts), similarity, common),
             ],
-            ["doc_id", "text_key", "bands", "marks"],
+            ["doc_id", "text_key", "bands", "marks", "early"],
         )
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, text=0):
+        yield pa.RecordBatch.from_arrays([pa.array(shingles(batch.column(0))[1].astype(np.int64))], ["shingle"])
+
+
+def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Common shingles, sorted, and in how many of the looked-at texts they are. They only set an order."""
+    every = min(SAMPLE_EVERY, max(1, docs.count() // LEAST_SAMPLE))
+    looked_at = docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text")
+    seen = looked_at.mapInArrow(_each_shingle, "shingle long").groupBy("shingle").agg(F.count("*").alias("texts"))
+    found = seen.where(F.col("texts") >= COMMON_TEXTS).toArrow().sort_by("shingle")
+    return found["shingle"].to_numpy().astype(np.uint64), found["texts"].to_numpy()
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         row, shingle = shingles(batch.column(1))
@@ -153,67 +196,117 @@ def _first_candidates(buckets: DataFrame) -> DataFrame:
     return met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
 
 
-def _candidates(buckets: DataFrame, roots: DataFrame, turn: int, tasks: int) -> DataFrame:
-    """Pairs (a, b) of texts that share a bucket and have different roots, in proportion to the texts.
+def _apart(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts that share an early shingle with one of another root: unit, node, root.
 
-    In a bucket of a few texts all of them meet. In a larger one, a text drawn at random
-    stands for each root: a few of these all meet, more of them meet some that are drawn.
+    All texts of a unit are to be compared. It is a group of texts that such shingles connect,
+    or, where that takes fewer comparisons, the texts of a single shingle.
     """
-
-    def drawn(draw: int) -> F.Column:
-        return F.min_by(F.struct("node", "root"), F.xxhash64("node", "bucket", F.lit(turn * DRAWN_TEXTS + draw)))
-
-    rooted = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).coalesce(tasks)
-    stands_for = F.when(F.col("texts") <= FEW_TEXTS, F.col("node")).otherwise(F.col("root"))
-    met = rooted.groupBy("bucket", "root", stands_for.alias("stands_for")).agg(drawn(0).alias("of"))
-    met = met.select("bucket", "root", "of.node").coalesce(tasks).checkpoint()
-    several = (
-        met.groupBy("bucket")
-        .agg(
-            F.count("*").alias("texts"),
-            F.min("root").alias("least"),
-            F.max("root").alias("most"),
-            F.array_distinct(F.array(*(drawn(k) for k in range(DRAWN_TEXTS)))).alias("drawn"),
-        )
-        .where("least < most")
-        .select("bucket", "texts", "drawn")
+    early = texts.select("node", F.explode("early").alias("shingle"))
+    shared = early.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle").checkpoint()
+    rooted = join_small(early, shared, "shingle").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = rooted.checkpoint()
+    several = rooted.groupBy("shingle").agg(F.min("node").alias("least"), F.count("*").alias("texts"), F.min("root").alias("a"), F.max("root").alias("b"))
+    several = several.where("a < b").select("shingle", "least", "texts").checkpoint()
+    members = join_small(rooted, several, "shingle").checkpoint()
+    groups = connected(members.select(F.col("node").alias("a"), F.col("least").alias("b"))).toDF("node", "group")
+    in_group = groups.groupBy("group").agg(F.count("*").cast("double").alias("members"))
+    grouped = several.join(groups, F.col("least") == F.col("node"))
+    of_shingles = grouped.groupBy("group").agg(F.sum(F.col("texts").cast("double") * F.col("texts")).alias("compared"))
+    whole = in_group.join(of_shingles, "group").select("group", (F.col("members") * F.col("members") <= F.col("compared")).alias("whole"))
+    placed = members.join(groups.join(whole, "group"), "node")
+    unit = F.when(F.col("whole"), F.struct("whole", F.col("group").alias("of"))).otherwise(F.struct("whole", F.col("shingle").alias("of")))
+    return placed.select(unit.alias("unit"), "node", "root").distinct().checkpoint()
+
+
+def _blocks(apart: DataFrame) -> DataFrame:
+    """Deals the comparisons of each unit out: unit, one, other (the block), node, root and outside.
+
+    Texts of a unit's largest root are compared only with those outside it.
+    """
+    of_root = apart.groupBy("unit", "root").agg(F.count("*").alias("texts"))
+    units = of_root.groupBy("unit").agg(
+        F.max_by("root", F.struct("texts", "root")).alias("largest"), F.sum("texts").alias("all"), F.max("texts").alias("inside")
     )
-    met = met.join(several, "bucket").coalesce(tasks).checkpoint()
-    few = met.where(F.col("texts") <= FEW_TEXTS).groupBy("bucket").agg(F.collect_list(F.struct("node", "root")).alias("of"))
-    pairs = F.expr(
-        "flatten(transform(of, a -> transform(filter(of, b -> b.node < a.node AND b.root <> a.root),"
-        " b -> struct(a.node AS a, b.node AS b))))"
+
+    def parts(texts: F.Column) -> F.Column:
+        return F.ceil(texts / BLOCK_TEXTS)
+
+    dealt = apart.join(units, "unit").withColumns(
+        {"ones": parts(F.col("all") - F.col("inside")), "others": parts(F.col("all")), "hash": F.xxhash64("node")}
     )
-    of_few = few.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b")
-    of_many = met.where(F.col("texts") > FEW_TEXTS).select("node", "root", F.explode("drawn").alias("b"))
-    of_many = of_many.where("root <> b.root").select(F.greatest("node", "b.node"), F.least("node", "b.node"))
-    both = of_few.union(of_many)
-    return both.coalesce(tasks).distinct()
+    each = dealt.withColumn("other", F.pmod("hash", "others")).withColumn("one", F.explode(F.sequence(F.lit(0), F.col("ones") - 1)))
+    outside = dealt.where("root <> largest").withColumn("one", F.pmod("hash", "ones"))
+    outside = outside.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+    columns = [F.col(name).cast("long") for name in ("one", "other", "node", "root")]
+    return each.select("unit", *columns, F.lit(False).alias("outside")).union(outside.select("unit", *columns, F.lit(True)))
+
+
+def _resembling(block: pa.Table) -> pa.Table:
+    """The texts (unit, node) of a block whose signature agrees enough with one on the other side of another root."""
+    marks = block["marks"].combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS)
+    root, outside = block["root"].to_numpy(), block["outside"].to_numpy()
+    ones, others = np.flatnonzero(outside), np.flatnonzero(~outside)
+    agreeing = np.zeros((len(ones), len(others)), np.int8)
+    for k in range(REGISTERS):
+        agreeing += marks[ones, k][:, None] == marks[others, k]
+    one, other = np.nonzero((agreeing >= LEAST_AGREEING) & (root[ones][:, None] != root[others]))
+    return block.select(["unit", "node", "root"]).take(np.unique(np.r_[ones[one], others[other]]))
+
+
+def _compare(block: pa.Table, similarity: float) -> pa.Table:
+    """Links (a, b) between the outside texts of a block and the others: one for each text and other root."""
+    sets = block["shingles"].combine_chunks()
+    sizes = pc.list_value_length(sets).to_numpy(zero_copy_only=False)
+    node, root, outside = (block[name].to_numpy() for name in ("node", "root", "outside"))
+    _, shingle, texts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    several = texts > 1
+    row, shingle = row[several[shingle]], (np.cumsum(several) - 1)[shingle[several[shingle]]]
+    order = np.argsort(shingle, kind="stable")
+    row, shingle = row[order], shingle[order]
+    ones, others = np.flatnonzero(outside), np.flatnonzero(~outside)
+    common = np.zeros((len(ones), len(others)), np.float32)
+    for begin in range(0, int(several.sum()), BLOCK_SHINGLES):
+        here = slice(*np.searchsorted(shingle, [begin, begin + BLOCK_SHINGLES]))
+        held = np.zeros((len(sizes), BLOCK_SHINGLES), np.float32)
+        held[row[here], shingle[here] - begin] = 1
+        common += held[ones] @ held[others].T
+    common = common.astype(np.float64)
+    alike = common >= similarity * (sizes[ones][:, None] + sizes[others] - common)
+    one, other = np.nonzero(alike & (root[ones][:, None] != root[others]))
+    _, first = np.unique(np.stack([ones[one], root[others[other]]]), axis=1, return_index=True)
+    return pa.table({"a": node[ones[one[first]]], "b": node[others[other[first]]]})
 
 
 class _Verifier:
-    """Finds the candidates that have the wanted Jaccard similarity.
-
-    Keeps the shingle sets it has made and the pairs it has compared, so that neither is done again.
-    """
+    """Finds the pairs that have the wanted Jaccard similarity. Keeps the shingle sets it has made."""
 
     def __init__(self, docs: DataFrame, texts: DataFrame, similarity: float, tasks: int) -> None:
         self.docs, self.texts, self.similarity, self.tasks = docs, texts, similarity, tasks
         self.sets = docs.sparkSession.createDataFrame([], "node long, shingles array<long>")
-        self.compared = docs.sparkSession.createDataFrame([], "a long, b long")
 
     def links(self, candidates: DataFrame) -> DataFrame:
         candidates = candidates.coalesce(self.tasks).checkpoint()
         agreeing = F.filter(F.arrays_zip("one", "other"), lambda pair: pair["one"] == pair["other"])
         pairs = self._of_both(candidates, self.texts, "marks").where(F.size(agreeing) >= LEAST_AGREEING)
-        pairs = pairs.select("a", "b").join(self.compared, ["a", "b"], "left_anti").coalesce(self.tasks).checkpoint()
-        self.compared = self.compared.union(pairs)
+        pairs = pairs.select("a", "b").coalesce(self.tasks).checkpoint()
         self._make_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         common = F.size(F.array_intersect("one", "other"))
         alike = common >= self.similarity * (F.size("one") + F.size("other") - common)
         found = self._of_both(pairs, self.sets, "shingles").where(alike)
         return found.select("a", "b").coalesce(self.tasks).checkpoint()
 
+    def links_between(self, apart: DataFrame) -> DataFrame:
+        """Links between all texts of a unit that have different roots."""
+        marked = join_small(self.texts.select("node", "marks"), _blocks(apart), "node")
+        apart = marked.groupBy("unit", "one", "other").applyInArrow(lambda block: _resembling(block), apart.schema)
+        apart = apart.distinct().checkpoint()
+        self._make_sets(apart.select("node").distinct())
+        blocks = _blocks(apart).join(self.sets, "node")
+        compare = partial(_compare, similarity=self.similarity)
+        return blocks.groupBy("unit", "one", "other").applyInArrow(lambda block: compare(block), "a long, b long").checkpoint()
+
     @staticmethod
     def _of_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
         """The pairs with a column of both their texts, as `one` and `other`."""
@@ -239,18 +332,14 @@ class _Verifier:
 
 
 def _roots(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The root of every text that resembles another; looks on for as long as that joins more texts."""
+    """The root of every text that resembles another."""
     buckets = _shared_buckets(texts)
     tasks = _tasks(buckets.count())
-    buckets = buckets.coalesce(tasks)
     verifier = _Verifier(docs, texts.coalesce(_tasks(texts.count())), similarity, tasks)
-    roots, turn = connected(verifier.links(_first_candidates(buckets))), 1
-    while True:
-        links = verifier.links(_candidates(buckets, roots, turn, tasks))
-        if links.isEmpty():
-            return roots
-        roots, turn = connected(links.union(roots.toDF("a", "b"))), turn + 1
-        buckets = buckets.where(F.col("texts") > FEW_TEXTS)  # all texts of the others have met
+    links = verifier.links(_first_candidates(buckets.coalesce(tasks)))
+    roots = connected(links)
+    missed = verifier.links_between(_apart(texts, roots))
+    return roots if missed.isEmpty() else connected(missed.union(roots.toDF("a", "b")))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -286,14 +375,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     near-duplicates of nothing but their exact copies (null counts as empty). Rows without
     an id can only be copies. Repeated rows are returned each.
     """
+    sign = partial(_sign, similarity=similarity, common=_common_shingles(docs))
     signed = docs.select("doc_id", "text").mapInArrow(
-        _sign,
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key binary, bands array<long>, marks array<short>",
+        lambda batches: sign(batches),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key binary, bands array<long>, marks array<short>,"
+        " early array<long>",
     )
     signed = signed.checkpoint()
     texts = (
         signed.groupBy("text_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("bands", "marks", "early")))
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
