@@ -4,12 +4,13 @@ Texts are turned into templates: numbers, units and names become typed slots, al
 other words are kept in lower case without punctuation. Five-word windows of the
 templates are joined by their hash. For what they match, the slots are held
 against each other: a question that was only given new parameters replaces each
-of its values by one other value throughout.
+of its values by one other value throughout. A document may hold a question several
+times with different values, so each occurrence counts on its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_small
@@ -33,21 +34,35 @@ NAMES = r"(?<=[\p{Ll}\p{N}›,;] )\p{Lu}\p{Ll}++"
 PUNCTUATION = ".,;:!?*%$#&|\"'()[]{}<>=_~`/\\+-"
 
 
-def template(text: Column) -> Column:
-    """The text with typed slots, one word for each of its words."""
+def _typed(text: Column) -> Column:
+    """The text with typed slots in place of its values."""
     named = F.regexp_replace(text, NAMES, NAME)
     numbered = F.regexp_replace(F.regexp_replace(named, NUMBERS, NUMBER), UNITS, NUMBER + "$1" + UNIT)
-    return F.lower(F.translate(F.when(text.rlike("[0-9]"), numbered).otherwise(named), PUNCTUATION, ""))
+    return F.when(text.rlike("[0-9]"), numbered).otherwise(named)
+
+
+def template(text: Column) -> Column:
+    """The text with typed slots, in lower case without punctuation."""
+    return F.lower(F.translate(_typed(text), PUNCTUATION, ""))
 
 
 def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(text, r"\s++", " ")), " ")
 
 
-def _windows(words: str) -> Column:
+def _template_words(text: Column) -> Column:
+    """The words of the template, each with the one it stands for: an array of word and raw."""
+    pairs = F.arrays_zip(_words(_typed(text)).alias("typed"), _words(text).alias("raw"))
+    cleaned = F.transform(
+        pairs, lambda p: F.struct(F.lower(F.translate(p["typed"], PUNCTUATION, "")).alias("word"), p["raw"].alias("raw"))
+    )
+    return F.filter(cleaned, lambda p: p["word"] != "")
+
+
+def _windows(words: str, size: int = WINDOW_WORDS) -> Column:
     """The hash of every window; none for texts shorter than one."""
-    last = F.size(words) - WINDOW_WORDS
-    hashed = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.col(words)[i + k] for k in range(WINDOW_WORDS))))
+    last = F.size(words) - size
+    hashed = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.col(words)[i + k] for k in range(size))))
     return F.when(last >= 0, hashed)
 
 
@@ -62,37 +77,59 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def _slots(matched: DataFrame, docs: DataFrame, benchmark: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per match, how many slot values the question has and how many of them have one counterpart."""
+    """Per match, how many slot values the question has and how many of them have one counterpart.
+
+    That is counted for the windows at one distance from the question's, for those at similar
+    distances (a copy with some words more or less) and for the whole document; the most counts.
+    """
 
     def placed(frame: DataFrame, key: str) -> DataFrame:
-        words = frame.select(key, _words(F.col("text")).alias("raw"), _words(template(F.col("text"))).alias("words"))
+        words = frame.select(key, _template_words(F.col("text")).alias("pairs"))
+        words = words.select(key, F.col("pairs.raw").alias("raw"), F.col("pairs.word").alias("words"))
         return words.select(key, "raw", "words", F.posexplode(_windows("words")).alias("at", "window"))
 
     values = F.slice("raw", F.col("at") + 1, WINDOW_WORDS)
     of_docs = placed(join_small(docs, matched.select("doc_id").distinct(), "doc_id"), "doc_id")
     of_items = placed(benchmark, "item_id").join(windows.select("item_id", "at"), ["item_id", "at"])
     slots = F.slice("words", F.col("at") + 1, WINDOW_WORDS)
-    of_items = of_items.select("item_id", "window", values.alias("asked"), slots.alias("slots"))
+    of_items = of_items.select(
+        "item_id", "window", values.alias("asked"), slots.alias("slots"), F.col("at").alias("item_at"), F.size("words").alias("length")
+    )
     of_items = of_items.where(F.exists("slots", lambda w: w.contains("›")))
-    pairs = (
-        of_docs.select("doc_id", "window", values.alias("given"))
+    found = (
+        of_docs.select("doc_id", "window", values.alias("given"), "at")
         .join(of_items, "window")
         .join(matched, ["doc_id", "item_id"], "left_semi")
-        .select("doc_id", "item_id", F.explode(F.arrays_zip("slots", "asked", "given")).alias("slot"))
+        .withColumn("distance", F.col("at") - F.col("item_at"))
+    )
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("distance")
+    apart = F.col("distance") - F.lag("distance").over(in_order) > F.col("length") / 2
+    found = found.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    found = found.withColumn("copy", F.sum("apart").over(in_order))
+    places = F.array(
+        F.struct(F.lit("distance").alias("by"), F.col("distance").cast("long").alias("of")),
+        F.struct(F.lit("copy").alias("by"), F.col("copy").alias("of")),
+        F.struct(F.lit("document").alias("by"), F.lit(0).cast("long").alias("of")),
+    )
+    pairs = (
+        found.select("doc_id", "item_id", places.alias("places"), F.explode(F.arrays_zip("slots", "asked", "given")).alias("slot"))
         .where(F.col("slot.slots").contains("›"))
+        .select("doc_id", "item_id", F.explode("places").alias("place"), "slot.asked", "slot.given")
+    )
+    counterparts = pairs.groupBy("doc_id", "item_id", "place", "asked").agg(F.count_distinct("given").alias("given"))
+    of_places = counterparts.groupBy("doc_id", "item_id", "place").agg(
+        F.count("*").alias("slots"), F.count_if(F.col("given") == 1).alias("consistent")
     )
-    counterparts = pairs.groupBy("doc_id", "item_id", "slot.asked").agg(F.count_distinct("slot.given").alias("given"))
-    consistent = F.count_if(F.col("given") == 1)
-    return counterparts.groupBy("doc_id", "item_id").agg(F.count("*").alias("slots"), consistent.alias("consistent"))
+    return of_places.groupBy("doc_id", "item_id").agg(F.max("slots").alias("slots"), F.max("consistent").alias("consistent"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs of a document and a benchmark item that it holds.
 
     Returns doc_id, item_id, share (of the item's windows that the document has), slots
-    (different slot values of the item) and consistent (those with one counterpart in the
-    document). Null and empty texts, items shorter than five words and items made of slots
-    only match nothing. Rows that repeat an id count as one document.
+    (different slot values of the item) and consistent (those with one counterpart where the
+    document holds it). Null and empty texts, items shorter than five words and items made of
+    slots only match nothing. Rows that repeat an id count as one document.
     """
     docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text")
     windows = _benchmark_windows(benchmark)
