@@ -6,6 +6,9 @@ templates are joined by their hash. For what they match, the slots are held
 against each other: a question that was only given new parameters replaces each
 of its values by one other value throughout. A document may hold a question several
 times with different values, so each occurrence counts on its own.
+
+Questions that are short or mostly made of slots have no telling template. These are
+looked for word by word, with their own values.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ UNITS = (
 )
 #: A capitalised word within a sentence.
 NAMES = r"(?<=[\p{Ll}\p{N}›,;] )\p{Lu}\p{Ll}++"
+#: Marks around a word that don't belong to it.
+AROUND_WORDS = r"""(?<!\S)["'(\[{]++|[.,;:!?"')\]}]++(?!\S)"""
 PUNCTUATION = ".,;:!?*%$#&|\"'()[]{}<>=_~`/\\+-"
 
 
@@ -123,13 +128,48 @@ def _slots(matched: DataFrame, docs: DataFrame, benchmark: DataFrame, windows: D
     return of_places.groupBy("doc_id", "item_id").agg(F.max("slots").alias("slots"), F.max("consistent").alias("consistent"))
 
 
+def _word_by_word(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Documents that hold the items' own words: doc_id, item_id and share.
+
+    An item shorter than a window is looked for as a whole; one of a single word is only
+    found in a document that has no other.
+    """
+
+    def own_words(frame: DataFrame, key: str) -> DataFrame:
+        words = _words(F.lower(F.regexp_replace("text", AROUND_WORDS, "")))
+        return frame.where("text IS NOT NULL").select(key, F.filter(words, lambda w: w != "").alias("words"))
+
+    asked = own_words(items, "item_id").where(F.size("words") > 0).withColumn("size", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
+    asked = asked.checkpoint()
+    sizes = sorted(row["size"] for row in asked.select("size").distinct().collect())
+    if not sizes:
+        return docs.select("doc_id").crossJoin(items.select("item_id")).select("*", F.lit(0.0).alias("share")).limit(0)
+
+    def windows(size: int) -> Column:
+        hashed = F.coalesce(_windows("words", size), F.array().cast("array<bigint>"))
+        return hashed if size > 1 else F.when(F.size("words") == 1, hashed).otherwise(F.array().cast("array<bigint>"))
+
+    of_size = F.coalesce(*(F.when(F.col("size") == size, windows(size)) for size in sizes))
+    of_items = asked.select("item_id", F.array_distinct(of_size).alias("of"))
+    of_items = of_items.select("item_id", F.size("of").alias("windows"), F.explode("of").alias("window"))
+    of_docs = own_words(docs, "doc_id").select("doc_id", F.explode(F.concat(*map(windows, sizes))).alias("window"))
+    return (
+        join_small(of_docs, of_items, "window")
+        .groupBy("doc_id", "item_id", "windows")
+        .agg((F.count_distinct("window") / F.col("windows")).alias("share"))
+        .where(F.col("share") >= similarity)
+        .select("doc_id", "item_id", "share")
+    )
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs of a document and a benchmark item that it holds.
 
     Returns doc_id, item_id, share (of the item's windows that the document has), slots
     (different slot values of the item) and consistent (those with one counterpart where the
-    document holds it). Null and empty texts, items shorter than five words and items made of
-    slots only match nothing. Rows that repeat an id count as one document.
+    document holds it). Items without a telling template are found by their own words and
+    values; slots and consistent are 0 there. Null and empty texts match nothing. Rows that
+    repeat an id count as one document.
     """
     docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text")
     windows = _benchmark_windows(benchmark)
@@ -144,11 +184,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         .checkpoint()
     )
     slots = _slots(matched, docs, benchmark, windows)
-    return (
+    found = (
         matched.join(slots, ["doc_id", "item_id"], "left")
         .fillna(0, ["slots", "consistent"])
         .where(F.col("consistent") >= LEAST_CONSISTENT * F.col("slots"))
     )
+    others = benchmark.where("trim(text) <> ''").join(windows.select("item_id").distinct(), "item_id", "left_anti").checkpoint()
+    if others.isEmpty():
+        return found
+    no_slots = F.lit(0).cast("long")
+    return found.unionByName(_word_by_word(docs, others, similarity).withColumns({"slots": no_slots, "consistent": no_slots}))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
