@@ -198,7 +198,7 @@ class WarcReader(ds.DataSourceReader):
 
 def _field(value: str) -> str:
     """A header value on one line: control characters and blanks are percent-encoded."""
-    return re.sub(r"[\x00-\x20\x7f-\x9f  ]", lambda m: f"%{ord(m[0]):02X}", value)
+    return re.sub(r"[\x00-\x20\x7f-\x9f\u2028\u2029]", lambda m: f"%{ord(m[0]):02X}", value)
 
 
 def record_bytes(record: dict) -> bytes:
