@@ -1,21 +1,21 @@
-"""Groups of near-duplicate documents: signatures find most links, an exact search the rest.
-
-A document is a set of five-word shingles. Each shingle is a stream of random arrivals;
-every register of the signature keeps the first shingle to arrive there, so two signatures
-agree in a register with the probability Jaccard similarity of the two sets (ProbMinHash,
-all weights being one). Shingles stop arriving once no register can change. Texts whose
-signatures share a band are compared with one of them, on their whole shingle sets. Exact
-copies are one text from the start.
-
-That joins most texts of large groups at a low cost. What it misses is found exactly: with
-all shingles in one order, two sets of the wanted similarity share one of the first few of
-either. Texts that share such a shingle and are still apart are all compared.
+"""Groups of near-duplicate documents: weighted signatures, bands and a comparison of whole texts.
+
+A document is a set of five-word shingles, and a shingle weighs more the longer its words are.
+Each shingle is a stream of random arrivals at a rate of its weight; every register of the
+signature keeps the first shingle to arrive there, so two signatures agree in a register with the
+probability Jaccard similarity of the two weighted sets (ProbMinHash). Shingles stop arriving once
+no register can change. As weights differ by half at most, texts of the wanted plain similarity
+agree in most registers too, and so share a band. Exact copies are one text from the start.
+
+The texts of a band are first compared with the one that shares most bands with others, on their
+whole shingle sets. That joins most texts of large groups at a low cost. All texts that share a
+band and are still apart then have their signatures compared, and where these agree, their sets.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -31,18 +31,18 @@ from panelcast.operators.joins import join_small
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 REGISTERS = 64
-BAND_REGISTERS = 4
-#: Candidates whose signatures agree in fewer registers than this aren't verified:
-#: at a similarity of 0.8 that is six standard deviations below what is expected.
-LEAST_AGREEING = 32
-#: Texts that are looked at, at least, to learn which shingles are common; beyond that, one in so many.
-LEAST_SAMPLE = 8_000
-SAMPLE_EVERY = 16
-#: Looked-at texts that hold a common shingle. It comes late in the order, so that few texts share an early one.
-COMMON_TEXTS = 4
-#: Texts on either side of a block of comparisons, and shingles that are counted at once.
-BLOCK_TEXTS = 500
+BAND_REGISTERS = 3
+#: Candidates whose signatures agree in fewer registers than this aren't compared: texts with a
+#: similarity of 0.8 agree in 46 of 64 at least on average, and this is five standard deviations less.
+LEAST_AGREEING = 28
+#: Texts on either side of a block of compared signatures, and of compared sets.
+BLOCK_SIGNATURES = 2_000
+BLOCK_SETS = 500
+#: Shingles that are counted at once.
 BLOCK_SHINGLES = 4_096
+#: Compared pairs of signatures, and of sets, that one task takes.
+TASK_SIGNATURES = 10_000_000
+TASK_SETS = 250_000
 #: Rows of buckets, pairs or links that one task takes.
 TASK_ROWS = 100_000
 #: Texts whose shingle sets one task writes.
@@ -52,7 +52,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of every text, sorted: row and 48-bit hash.
+    """The distinct shingles of every text, sorted: row and 48-bit hash, whose last four bits tell
+    how long the words are.
 
     Words are lower-case and parted by white space. A shorter text is one shingle; an
     empty one has none.
@@ -67,14 +68,20 @@ def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np
     flat = np.zeros(padded.sum(), np.uint64)
     within = np.arange(words.sum()) - np.repeat(np.cumsum(words) - words, words)
     flat[np.repeat(begins, words) + within] = hashed[coded.indices.to_numpy()]
+    letters = np.zeros(len(flat), np.int64)
+    lengths = pc.utf8_length(coded.dictionary).to_numpy(zero_copy_only=False).astype(np.int64)
+    letters[np.repeat(begins, words) + within] = lengths[coded.indices.to_numpy()]
     joined = np.zeros(max(len(flat) - size + 1, 0), np.uint64)
+    long = np.zeros(len(joined), np.int64)
     for k in range(size):
         joined = joined * _STEP + flat[k : k + len(joined)]
+        long += letters[k : k + len(joined)]
     row = np.repeat(np.arange(len(words), dtype=np.uint64), padded)[: len(joined)]
     begins_here = np.arange(len(joined)) <= np.repeat(begins + padded - size, padded)[: len(joined)]
     empty = pc.equal(pc.utf8_trim_whitespace(pc.fill_null(texts, "")), "").to_numpy(zero_copy_only=False)
     keep = begins_here & ~empty[row.astype(np.int64)]
-    key = np.sort(row[keep] << np.uint64(48) | mix(joined[keep]) >> np.uint64(16))
+    lasts = np.minimum(long[keep] // (size // 2), 15).astype(np.uint64)
+    key = np.sort(row[keep] << np.uint64(48) | mix(joined[keep]) >> np.uint64(20) << np.uint64(4) | lasts)
     key = key[np.r_[True, key[1:] != key[:-1]]] if len(key) else key
     return (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1)
 
@@ -84,10 +91,11 @@ def signatures(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
     arrived = np.full(rows * REGISTERS, np.inf)
     winner = np.zeros(rows * REGISTERS, np.uint64)
     stream, time = mix(shingle + _STEP), np.zeros(len(shingle))
+    weight = 1 + (shingle & np.uint64(15)).astype(float) / 30
     while len(row):
         stream = stream + _STEP
         drawn = mix(stream)
-        time = time - np.log(((drawn >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53)
+        time = time - np.log(((drawn >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / weight
         register = row * REGISTERS + (drawn & np.uint64(REGISTERS - 1)).astype(np.int64)
         early = np.flatnonzero(time < arrived[register])
         np.minimum.at(arrived, register[early], time[early])
@@ -95,70 +103,34 @@ def signatures(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
         winner[register[won]] = shingle[won]
         latest = arrived.reshape(rows, REGISTERS).max(axis=1)
         on = time < latest[row]
-        row, shingle, stream, time = row[on], shingle[on], stream[on], time[on]
+        row, shingle, stream, time, weight = row[on], shingle[on], stream[on], time[on], weight[on]
     return winner.reshape(rows, REGISTERS)
 
 
-def early_shingles(
-    row: np.ndarray, shingle: np.ndarray, rows: int, similarity: float, common: tuple[np.ndarray, np.ndarray]
-) -> pa.ListArray:
-    """Per row the first shingles in the common order, as many as it takes to share one with every similar set.
-
-    `common` has the common shingles, sorted, and in how many texts they were seen. A set that is
-    similar to one of n shingles holds at least similarity * n of them, so it can miss only the others.
-    """
-    seen = np.zeros(len(shingle), np.int64)
-    if len(common[0]):
-        at = np.minimum(np.searchsorted(common[0], shingle), len(common[0]) - 1)
-        seen = np.where(common[0][at] == shingle, common[1][at], 0)
-    shingle = shingle[np.argsort(row << 32 | seen, kind="stable")]
-    sizes = np.bincount(row, minlength=rows)
-    first = np.where(sizes > 0, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, 0)
-    first = np.minimum(first, sizes)
-    within = np.arange(len(shingle)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    early = shingle[within < np.repeat(first, sizes)]
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(first)].astype(np.int32)), pa.array(early.astype(np.int64)))
-
-
-def _sign(
-    batches: Iterator[pa.RecordBatch], similarity: float, common: tuple[np.ndarray, np.ndarray]
-) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = batch.column(1)
         row, shingle = shingles(texts)
         signature = signatures(row, shingle, len(texts))
         filled = np.bincount(row, minlength=len(texts)) > 0
-        bands = np.zeros((len(texts), REGISTERS // BAND_REGISTERS), np.uint64)
+        n = REGISTERS // BAND_REGISTERS
+        bands = np.zeros((len(texts), n), np.uint64)
         for k in range(BAND_REGISTERS):
-            bands = mix(bands * _STEP + signature[:, k::BAND_REGISTERS])
-        marks = (signature & np.uint64(0x7FFF)).astype(np.int16)
+            bands = mix(bands * _STEP + signature[:, k * n : (k + 1) * n])
+        bands = mix(bands + np.arange(n, dtype=np.uint64)).view(np.int64)
+        marks = (signature >> np.uint64(4) & np.uint64(0x7FFF)).astype(np.int16)
         key = [hashlib.md5((text or "").encode()).digest() for text in texts.to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
                 pa.array(key, pa.binary()),
-                pa.array([list(b) if f else [] for b, f in zip(bands.view(np.int64), filled, strict=True)], pa.list_(pa.int64())),
+                pa.array([list(b) if f else [] for b, f in zip(bands, filled, strict=True)], pa.list_(pa.int64())),
                 pa.array(list(marks), pa.list_(pa.int16())),
-                early_shingles(row, shingle, len(texts), similarity, common),
             ],
-            ["doc_id", "text_key", "bands", "marks", "early"],
+            ["doc_id", "text_key", "bands", "marks"],
         )
 
 
-def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, text=0):
-        yield pa.RecordBatch.from_arrays([pa.array(shingles(batch.column(0))[1].astype(np.int64))], ["shingle"])
-
-
-def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Common shingles, sorted, and in how many of the looked-at texts they are. They only set an order."""
-    every = min(SAMPLE_EVERY, max(1, docs.count() // LEAST_SAMPLE))
-    looked_at = docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text")
-    seen = looked_at.mapInArrow(_each_shingle, "shingle long").groupBy("shingle").agg(F.count("*").alias("texts"))
-    found = seen.where(F.col("texts") >= COMMON_TEXTS).toArrow().sort_by("shingle")
-    return found["shingle"].to_numpy().astype(np.uint64), found["texts"].to_numpy()
-
-
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         row, shingle = shingles(batch.column(1))
@@ -173,20 +145,14 @@ def _tasks(rows: int) -> int:
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """The buckets (one, two or three bands that follow each other) that several texts fall into."""
-    n = REGISTERS // BAND_REGISTERS
-    keys = [
-        F.xxhash64(F.lit(k * 3 + more), *(F.col("bands")[(k + j) % n] for j in range(more + 1)))
-        for k in range(n)
-        for more in range(3)
-    ]
-    buckets = texts.where(F.size("bands") > 0).select("node", F.explode(F.array(*keys)).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").checkpoint()
+    """The bands that several texts share: bucket, node and texts."""
+    buckets = texts.select("node", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
     return buckets.join(shared, "bucket").select("bucket", "node", "texts").checkpoint()
 
 
 def _first_candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b): the text of each bucket that shares most buckets with others meets the rest.
+    """Pairs (a, b): the text of each bucket that shares most with others meets the rest.
 
     Edited copies resemble their original more than each other, and so share more with it.
     """
@@ -196,33 +162,19 @@ def _first_candidates(buckets: DataFrame) -> DataFrame:
     return met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
 
 
-def _apart(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """The texts that share an early shingle with one of another root: unit, node, root.
+def _apart(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts of each bucket that holds several roots: unit, node, root. Of two texts, one has met the other."""
+    rooted = buckets.where("texts > 2").select(F.col("bucket").alias("unit"), "node").join(roots, "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node")).checkpoint()
+    several = rooted.groupBy("unit").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
+    return rooted.join(several.select("unit"), "unit").select("unit", "node", "root").checkpoint()
 
-    All texts of a unit are to be compared. It is a group of texts that such shingles connect,
-    or, where that takes fewer comparisons, the texts of a single shingle.
-    """
-    early = texts.select("node", F.explode("early").alias("shingle"))
-    shared = early.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle").checkpoint()
-    rooted = join_small(early, shared, "shingle").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = rooted.checkpoint()
-    several = rooted.groupBy("shingle").agg(F.min("node").alias("least"), F.count("*").alias("texts"), F.min("root").alias("a"), F.max("root").alias("b"))
-    several = several.where("a < b").select("shingle", "least", "texts").checkpoint()
-    members = join_small(rooted, several, "shingle").checkpoint()
-    groups = connected(members.select(F.col("node").alias("a"), F.col("least").alias("b"))).toDF("node", "group")
-    in_group = groups.groupBy("group").agg(F.count("*").cast("double").alias("members"))
-    grouped = several.join(groups, F.col("least") == F.col("node"))
-    of_shingles = grouped.groupBy("group").agg(F.sum(F.col("texts").cast("double") * F.col("texts")).alias("compared"))
-    whole = in_group.join(of_shingles, "group").select("group", (F.col("members") * F.col("members") <= F.col("compared")).alias("whole"))
-    placed = members.join(groups.join(whole, "group"), "node")
-    unit = F.when(F.col("whole"), F.struct("whole", F.col("group").alias("of"))).otherwise(F.struct("whole", F.col("shingle").alias("of")))
-    return placed.select(unit.alias("unit"), "node", "root").distinct().checkpoint()
-
-
-def _blocks(apart: DataFrame) -> DataFrame:
+
+def _blocks(apart: DataFrame, size: int) -> DataFrame:
     """Deals the comparisons of each unit out: unit, one, other (the block), node, root and outside.
 
-    Texts of a unit's largest root are compared only with those outside it.
+    Texts of a unit's largest root are compared only with those outside it. A block has about `size`
+    texts on either side.
     """
     of_root = apart.groupBy("unit", "root").agg(F.count("*").alias("texts"))
     units = of_root.groupBy("unit").agg(
@@ -230,7 +182,7 @@ def _blocks(apart: DataFrame) -> DataFrame:
     )
 
     def parts(texts: F.Column) -> F.Column:
-        return F.ceil(texts / BLOCK_TEXTS)
+        return F.ceil(texts / size)
 
     dealt = apart.join(units, "unit").withColumns(
         {"ones": parts(F.col("all") - F.col("inside")), "others": parts(F.col("all")), "hash": F.xxhash64("node")}
@@ -242,16 +194,48 @@ def _blocks(apart: DataFrame) -> DataFrame:
     return each.select("unit", *columns, F.lit(False).alias("outside")).union(outside.select("unit", *columns, F.lit(True)))
 
 
+def _by_block(rows: pa.Table, compare: Callable[[pa.Table], pa.Table]) -> pa.Table:
+    """Applies `compare` to each block of `rows`."""
+    keys = np.stack([rows[name].to_numpy() for name in ("unit", "one", "other")])
+    order = np.lexsort(keys)
+    begins = np.flatnonzero(np.r_[True, (np.diff(keys[:, order]) != 0).any(0)])
+    rows = rows.take(order)
+    return pa.concat_tables([compare(rows.slice(a, b - a)) for a, b in zip(begins, np.r_[begins[1:], len(rows)], strict=True)])
+
+
+def _links_in(blocks: DataFrame, compare: Callable[[pa.Table], pa.Table], tasks: int) -> DataFrame:
+    """The links (a, b) that `compare` finds in the blocks. A task takes several, as most are small."""
+    dealt = blocks.withColumn("task", F.pmod(F.xxhash64("unit", "one", "other"), F.lit(tasks))).repartition(tasks, "task")
+    return dealt.groupBy("task").applyInArrow(lambda rows: _by_block(rows, compare), "a long, b long")
+
+
+def _compared(apart: DataFrame) -> int:
+    """How many pairs of texts the blocks compare."""
+    of_root = apart.groupBy("unit", "root").agg(F.count("*").cast("double").alias("texts"))
+    units = of_root.groupBy("unit").agg(F.sum("texts").alias("all"), F.max("texts").alias("inside"))
+    return int(units.agg(F.sum(F.col("all") * (F.col("all") - F.col("inside")))).first()[0] or 0)
+
+
 def _resembling(block: pa.Table) -> pa.Table:
-    """The texts (unit, node) of a block whose signature agrees enough with one on the other side of another root."""
+    """Links (a, b) that connect the texts of a block as far as their signatures agree enough across roots."""
     marks = block["marks"].combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS)
-    root, outside = block["root"].to_numpy(), block["outside"].to_numpy()
+    node, root, outside = (block[name].to_numpy() for name in ("node", "root", "outside"))
     ones, others = np.flatnonzero(outside), np.flatnonzero(~outside)
     agreeing = np.zeros((len(ones), len(others)), np.int8)
     for k in range(REGISTERS):
         agreeing += marks[ones, k][:, None] == marks[others, k]
     one, other = np.nonzero((agreeing >= LEAST_AGREEING) & (root[ones][:, None] != root[others]))
-    return block.select(["unit", "node", "root"]).take(np.unique(np.r_[ones[one], others[other]]))
+    one, other = ones[one], others[other]
+    label = np.arange(len(node))
+    while True:  # every text takes the least label around it
+        least = np.minimum(label[one], label[other])
+        before = label.copy()
+        np.minimum.at(label, one, least)
+        np.minimum.at(label, other, least)
+        if (label == before).all():
+            break
+    linked = np.flatnonzero(label != np.arange(len(node)))
+    return pa.table({"a": node[linked], "b": node[label[linked]]})
 
 
 def _compare(block: pa.Table, similarity: float) -> pa.Table:
@@ -298,14 +282,19 @@ class _Verifier:
         return found.select("a", "b").coalesce(self.tasks).checkpoint()
 
     def links_between(self, apart: DataFrame) -> DataFrame:
-        """Links between all texts of a unit that have different roots."""
-        marked = join_small(self.texts.select("node", "marks"), _blocks(apart), "node")
-        apart = marked.groupBy("unit", "one", "other").applyInArrow(lambda block: _resembling(block), apart.schema)
-        apart = apart.distinct().checkpoint()
-        self._make_sets(apart.select("node").distinct())
-        blocks = _blocks(apart).join(self.sets, "node")
+        """Links between the texts of a unit that have different roots.
+
+        Texts with agreeing signatures form groups, whatever the units are; each group's sets are
+        compared once.
+        """
+        blocks = join_small(_blocks(apart, BLOCK_SIGNATURES), self.texts.select("node", "marks"), "node")
+        groups = connected(_links_in(blocks, _resembling, 1 + _compared(apart) // TASK_SIGNATURES))
+        groups = groups.select("node", F.col("root").alias("unit"))
+        apart = apart.select("node", "root").distinct().join(groups, "node").select("unit", "node", "root").checkpoint()
+        self._make_sets(apart.select("node"))
+        blocks = _blocks(apart, BLOCK_SETS).join(self.sets, "node")
         compare = partial(_compare, similarity=self.similarity)
-        return blocks.groupBy("unit", "one", "other").applyInArrow(lambda block: compare(block), "a long, b long").checkpoint()
+        return _links_in(blocks, compare, 1 + _compared(apart) // TASK_SETS).checkpoint()
 
     @staticmethod
     def _of_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -335,10 +324,10 @@ def _roots(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The root of every text that resembles another."""
     buckets = _shared_buckets(texts)
     tasks = _tasks(buckets.count())
-    verifier = _Verifier(docs, texts.coalesce(_tasks(texts.count())), similarity, tasks)
+    verifier = _Verifier(docs, texts, similarity, tasks)
     links = verifier.links(_first_candidates(buckets.coalesce(tasks)))
     roots = connected(links)
-    missed = verifier.links_between(_apart(texts, roots))
+    missed = verifier.links_between(_apart(buckets, roots))
     return roots if missed.isEmpty() else connected(missed.union(roots.toDF("a", "b")))
 
 
@@ -375,16 +364,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     near-duplicates of nothing but their exact copies (null counts as empty). Rows without
     an id can only be copies. Repeated rows are returned each.
     """
-    sign = partial(_sign, similarity=similarity, common=_common_shingles(docs))
     signed = docs.select("doc_id", "text").mapInArrow(
-        lambda batches: sign(batches),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key binary, bands array<long>, marks array<short>,"
-        " early array<long>",
+        _sign,
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key binary, bands array<long>, marks array<short>",
     )
     signed = signed.checkpoint()
     texts = (
         signed.groupBy("text_key")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("bands", "marks", "early")))
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("bands", "marks")))
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
