@@ -1,18 +1,13 @@
 """Incremental upkeep of stored tables instead of full rebuilds.
 
-* The clean history is stored partitioned by a hash bucket of the player,
-  next to a table of each player's applied fetch. Merging a batch of fetches
-  rewrites only the buckets of players whose fetch in the batch is later than
-  the one applied; every other bucket's files stay untouched. Rerunning a
-  merge finds nothing later and changes nothing.
-* The fact table is stored partitioned by gameweek, and a refresh overwrites
-  only the recent gameweeks.
-* Partitions are replaced with Spark's dynamic partition overwrite. A
-  partition that a merge or refresh leaves without rows is overwritten with
-  one marker row whose ``player_id`` is NULL (stored rows always have one),
-  and readers drop marker rows; no folder is ever deleted by hand.
-* The training table is extended by the rows it lacks, with the split
-  column relabelled against the new season length.
+* The clean history is stored with a row for each player: the fetch applied last and the matches it
+  gave. Merging a batch of fetches replaces only players with a later fetch in the batch and rewrites
+  only their buckets. Rerunning a merge finds nothing later and changes nothing.
+* The fact table is stored by gameweek, and a refresh replaces only the recent ones.
+* Both change by snapshots, so a job that stops anywhere leaves the table as it was before, or
+  as it is after.
+* The training table is extended by the rows it lacks, with the split column relabelled against
+  the new season length.
 """
 
 from __future__ import annotations
@@ -21,152 +16,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.functions.columns import time_split
 from panelcast.operators.joins import join_small
 from panelcast.operators.materialize import materialize
 from panelcast.plans.fact import fact_table_frames
 from panelcast.plans.features import PLAYER_WINDOW, TRAIN_SHARE, training_rows
 from panelcast.plans.histories import HISTORY_COLUMNS, clean_histories, latest_fetch_entries, latest_fetches
-from panelcast.functions.columns import time_split
 from panelcast.session import new_run_dir
 from panelcast.sources import schemas
 from panelcast.sources.csv import read_csv_table, write_csv_table
-from panelcast.sources.store import list_children, read_table, write_table
+from panelcast.sources.snapshots import read_partitions, replace_partitions, stored_partitions
+from panelcast.sources.store import read_table, write_table
 
-# Number of hash buckets the stored history is split into.
-HISTORY_BUCKETS = 64
-APPLIED_SCHEMA = T.StructType(
+# Players whose matches share a bucket of the history store.
+PLAYERS_PER_BUCKET = 20_000
+_MATCH = T.StructType([f for f in schemas.PLAYER_HISTORIES.fields if f.name != "player_id"])
+STORED_PLAYER = T.StructType(
     [
         T.StructField("player_id", T.LongType()),
         T.StructField("fetch_id", T.LongType()),
         T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("matches", T.ArrayType(_MATCH)),
+        T.StructField("buckets", T.IntegerType()),
         T.StructField("bucket", T.IntegerType()),
     ]
 )
-HISTORY_STORE_SCHEMA = T.StructType([*schemas.PLAYER_HISTORIES.fields, T.StructField("bucket", T.IntegerType())])
-
-
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _history_paths(store: str) -> tuple[str, str]:
-    return f"{store}/histories", f"{store}/applied"
+def _applied_fetches(summaries: DataFrame, raw_players: DataFrame) -> DataFrame:
+    """(player_id, fetch_id, fetched_at) of each known player's latest fetch."""
+    known = raw_players.select(F.col("id").alias("element")).distinct()
+    latest = latest_fetches(summaries).join(known, "element", "left_semi")
+    return latest.select(F.col("element").alias("player_id"), "fetch_id", "fetched_at")
 
 
-def _latest_applied(summaries: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """(player_id, fetch_id, fetched_at) of each known player's latest fetch."""
-    known = summaries.join(known_ids.select(F.col(known_ids.columns[0]).alias("element")), "element", "left_semi")
-    return latest_fetches(known).select(F.col("element").alias("player_id"), "fetch_id", "fetched_at")
+def _with_matches(applied: DataFrame, summaries: DataFrame, buckets: int) -> DataFrame:
+    """The rows to store for these fetches."""
+    ids = applied.select(F.col("player_id").alias("element"), "fetch_id")
+    fetches = join_small(summaries, ids, ["element", "fetch_id"], "left_semi")
+    matches = clean_histories(latest_fetch_entries(fetches)).groupBy("player_id")
+    matches = matches.agg(F.collect_list(F.struct(*_MATCH.fieldNames())).alias("matches"))
+    stored = applied.join(matches, "player_id", "left").withColumn("buckets", F.lit(buckets))
+    bucket = F.pmod(F.xxhash64("player_id"), F.lit(buckets)).cast("int")
+    return stored.withColumn("bucket", bucket).select(*STORED_PLAYER.fieldNames())
 
 
 def build_history_store(
-    spark: SparkSession, summaries: DataFrame, raw_players: DataFrame, store: str, buckets: int = HISTORY_BUCKETS
+    spark: SparkSession, summaries: DataFrame, raw_players: DataFrame, store: str, buckets: int | None = None
 ) -> str:
-    """Store the clean history of ``summaries`` and each player's applied
-    fetch under the new folder ``store``, both partitioned by player bucket."""
-    hist_path, applied_path = _history_paths(store)
-    known = raw_players.select("id").distinct()
-    hist = clean_histories(latest_fetch_entries(summaries, known)).withColumn("bucket", _bucket("player_id", buckets))
-    applied = _latest_applied(summaries, known).withColumn("bucket", _bucket("player_id", buckets))
-    applied = applied.select(*APPLIED_SCHEMA.fieldNames())
-    write_table(hist, hist_path, partition_by=["bucket"])
-    write_table(applied, applied_path, partition_by=["bucket"])
+    """Store the clean history of `summaries` and each player's applied fetch under `store`, in place
+    of what it held. The number of buckets follows from the player list and stays until a rebuild."""
+    if buckets is None:
+        buckets = 1 + raw_players.count() // PLAYERS_PER_BUCKET
+    applied = materialize(_applied_fetches(summaries, raw_players))
+    replace_partitions(_with_matches(applied, summaries, buckets), store, "bucket")
     return store
 
 
-def _stored_rows(df: DataFrame) -> DataFrame:
-    """Stored rows without the markers of emptied partitions."""
-    return df.where(F.col("player_id").isNotNull())
-
-
-def _overwrite_partitions(rows: DataFrame, path: str, part_col: str, replaced: list[int]) -> None:
-    """Overwrite exactly the ``replaced`` partitions of the table at ``path``
-    with ``rows`` (whose partition values must lie in ``replaced``). A
-    replaced partition without rows gets one marker row, so its old files
-    are overwritten like any other partition's. Only the distinct partition
-    values of ``rows`` reach the driver, at most ``len(replaced)`` of them."""
-    present = {int(r[0]) for r in rows.select(part_col).distinct().collect()}
-    emptied = [v for v in replaced if v not in present]
-    if emptied:
-        spark = rows.sparkSession
-        part_type = rows.schema[part_col].dataType
-        keys = spark.createDataFrame([(v,) for v in emptied], f"{part_col} bigint")
-        markers = keys.select(
-            *[
-                F.col(part_col).cast(part_type).alias(f.name)
-                if f.name == part_col
-                else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in rows.schema.fields
-            ]
-        )
-        rows = rows.unionByName(markers)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
-
-
 def read_history_store(spark: SparkSession, store: str) -> DataFrame:
-    hist_path, _ = _history_paths(store)
-    return _stored_rows(read_table(spark, hist_path, HISTORY_STORE_SCHEMA)).select(*HISTORY_COLUMNS)
+    """The clean history that the store holds."""
+    stored = read_partitions(spark, store, STORED_PLAYER).select("player_id", F.explode("matches").alias("m"))
+    return stored.select("player_id", "m.*").select(*HISTORY_COLUMNS)
 
 
-def merge_fetch_batch_into(
-    spark: SparkSession, store: str, batch: DataFrame, raw_players: DataFrame, buckets: int = HISTORY_BUCKETS
-) -> int:
+def merge_fetch_batch_into(spark: SparkSession, store: str, batch: DataFrame, raw_players: DataFrame) -> int:
     """Merge a batch of raw fetches into the history store. A player's rows
     are replaced only when the batch holds a fetch later (fetched_at, then
     fetch_id) than the one applied. Returns the number of players replaced."""
-    hist_path, applied_path = _history_paths(store)
-    known = raw_players.select("id").distinct()
-    applied = _stored_rows(read_table(spark, applied_path, APPLIED_SCHEMA))
-    candidates = _latest_applied(batch, known)
-    applied_now = applied.select(
-        "player_id", F.col("fetch_id").alias("_applied_id"), F.col("fetched_at").alias("_applied_at")
-    )
-    later = F.struct(F.col("fetched_at"), F.col("fetch_id")) > F.struct(F.col("_applied_at"), F.col("_applied_id"))
-    newer = (
-        candidates.join(applied_now, "player_id", "left")
-        .where(F.col("_applied_id").isNull() | later)
-        .select("player_id", "fetch_id", "fetched_at")
-    )
-    newer = materialize(newer.withColumn("bucket", _bucket("player_id", buckets)))
-    touched = sorted({int(r[0]) for r in newer.select("bucket").distinct().collect()})
-    if not touched:
-        return 0
-    winners = newer.select(F.col("player_id").alias("element"), "fetch_id")
-    fetches = join_small(batch, winners, ["element", "fetch_id"], "left_semi")
-    fresh = clean_histories(latest_fetch_entries(fetches, known)).withColumn("bucket", _bucket("player_id", buckets))
-    in_touched = F.col("bucket").isin(touched)
-    stored = _stored_rows(read_table(spark, hist_path, HISTORY_STORE_SCHEMA).where(in_touched))
-    kept = stored.join(newer.select("player_id"), "player_id", "left_anti")
-    merged_hist = materialize(kept.unionByName(fresh.select(*kept.columns)))
-    stored_applied = _stored_rows(read_table(spark, applied_path, APPLIED_SCHEMA).where(in_touched))
-    merged_applied = materialize(
-        stored_applied.join(newer.select("player_id"), "player_id", "left_anti").unionByName(
-            newer.select(*stored_applied.columns)
-        )
-    )
-    _overwrite_partitions(merged_hist, hist_path, "bucket", touched)
-    _overwrite_partitions(merged_applied, applied_path, "bucket", touched)
-    return newer.count()
+    if not stored_partitions(spark, store):
+        build_history_store(spark, batch, raw_players, store)
+        return read_partitions(spark, store, STORED_PLAYER).count()
+    stored = read_partitions(spark, store, STORED_PLAYER)
+    buckets = stored.select("buckets").first()[0]
+    before = stored.select("player_id", F.struct("fetched_at", "fetch_id").alias("before"))
+    later = F.col("before").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("before"))
+    newer = _applied_fetches(batch, raw_players).join(before, "player_id", "left").where(later).drop("before")
+    fresh = materialize(_with_matches(materialize(newer), batch, buckets))
+    touched = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
+    if touched:
+        kept = read_partitions(spark, store, STORED_PLAYER, touched).join(fresh.select("player_id"), "player_id", "left_anti")
+        replace_partitions(kept.unionByName(fresh), store, "bucket", touched)
+    return fresh.count()
 
 
 def refresh_fact_partitions(spark: SparkSession, fact: DataFrame, table: str, from_gameweek: int) -> DataFrame:
-    """Recompute the fact rows of gameweeks >= ``from_gameweek`` and overwrite
-    exactly those partitions of the stored table; older partitions are not
-    rewritten, and a recent partition that no longer has rows is overwritten
-    with a marker row that readers drop."""
-    recent = materialize(fact.where(F.col("gameweek") >= from_gameweek))
-    stored = set()
-    for name in list_children(spark, table):
-        value = name[len("gameweek="):] if name.startswith("gameweek=") else ""
-        if value.lstrip("-").isdigit() and int(value) >= from_gameweek:
-            stored.add(int(value))
-    present = {int(r[0]) for r in recent.select("gameweek").distinct().collect()}
-    _overwrite_partitions(recent, table, "gameweek", sorted(stored | present))
+    """Replace the stored fact rows of gameweeks >= ``from_gameweek`` by those of ``fact``. Older
+    gameweeks' files stay as they are, and a gameweek without rows is no longer stored."""
+    recent = fact.where(F.col("gameweek") >= from_gameweek)
+    present = {r[0] for r in recent.select("gameweek").distinct().collect()}
+    replaced = present | {g for g in stored_partitions(spark, table) if g is not None and g >= from_gameweek}
+    replace_partitions(recent, table, "gameweek", sorted(replaced))
     return read_fact_partitions(spark, table)
 
 
 def read_fact_partitions(spark: SparkSession, table: str) -> DataFrame:
-    return _stored_rows(spark.read.schema(schemas.FACT_TABLE).parquet(table)).select(*schemas.FACT_COLUMNS)
+    return read_partitions(spark, table, schemas.FACT_TABLE).select(*schemas.FACT_COLUMNS)
 
 
 def append_latest_gameweek(
@@ -184,7 +128,9 @@ def append_latest_gameweek(
     rows = stored.drop("set")
     if g is not None:
         keys = ["player_id", "gameweek"]
-        missing = training_rows(fact, window, max_gameweek=g).join(stored.select(keys), keys, "left_anti")
+        known = stored.select(*[F.col(key).alias(f"_{key}") for key in keys])
+        same = F.col("player_id").eqNullSafe(F.col("_player_id")) & F.col("gameweek").eqNullSafe(F.col("_gameweek"))
+        missing = training_rows(fact, window, max_gameweek=g).join(known, same, "left_anti")
         rows = rows.unionByName(missing.drop("set"))
     relabelled = rows.withColumn("set", time_split("gameweek", F.lit(g), window, TRAIN_SHARE)).select(*columns)
     write_table(relabelled, out_path)
@@ -201,9 +147,9 @@ def gameweek_partition_refresh(spark: SparkSession, source_dir: str) -> DataFram
     """Store the fact table partitioned by gameweek, then refresh its recent
     gameweeks in place; returns the whole stored table afterwards."""
     table = new_run_dir(spark, "fact-partitions") + "/fact_table"
+    replace_partitions(fact_table_frames(spark, source_dir), table, "gameweek")
     fact = materialize(fact_table_frames(spark, source_dir))
-    write_table(fact, table, partition_by=["gameweek"])
-    return refresh_fact_partitions(spark, fact_table_frames(spark, source_dir), table, REFRESH_FROM_GAMEWEEK)
+    return refresh_fact_partitions(spark, fact, table, REFRESH_FROM_GAMEWEEK)
 
 
 def csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keep the clean history current from the fetch log read as a stream.
 
 Landed fetch files are read with Structured Streaming (oldest files first);
-each micro-batch is merged into the bucketed history store with the same
+each micro-batch is merged into the history store with the same
 rule as a batch merge: a player's rows change only for a fetch later than
 the applied one. Replaying a batch after a stop therefore changes nothing,
 and late-landing older fetches or repeated fetch ids are ignored. Progress
@@ -13,14 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.plans.maintenance import build_history_store, merge_fetch_batch_into, read_history_store
+from panelcast.plans.maintenance import merge_fetch_batch_into, read_history_store
 from panelcast.sources import schemas
-from panelcast.sources.store import path_exists
-
-
-def _empty_store(spark: SparkSession, store: str, raw_players: DataFrame) -> None:
-    empty = spark.createDataFrame([], schemas.RAW_PLAYER_SUMMARIES)
-    build_history_store(spark, empty, raw_players, store)
 
 
 def run_incremental_histories(
@@ -38,8 +32,6 @@ def run_incremental_histories(
     With ``available_now`` the query processes everything landed so far in
     batches of ``files_per_batch`` files and stops. ``max_batches`` stops the
     query after that many batches of this start (used to pause a run)."""
-    if not path_exists(spark, f"{store}/histories"):
-        _empty_store(spark, store, raw_players)
     players = raw_players.select("id").distinct().cache()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

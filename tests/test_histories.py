@@ -56,17 +56,16 @@ def test_many_copies_of_the_latest_fetch_count_once(spark):
 def test_merge_that_empties_a_bucket_leaves_no_rows_of_it(spark):
     from panelcast.plans.maintenance import build_history_store, merge_fetch_batch_into, read_history_store
     from panelcast.session import new_run_dir
+    from panelcast.sources.snapshots import stored_partitions
 
     first = [summary(1, 10, 0, [entry(1, 4), entry(2, 5)]), summary(2, 11, 0, [entry(1, 2)])]
     s, p = frames(spark, first, [player(10), player(11)])
     store = new_run_dir(spark, "merge-test")
-    build_history_store(spark, s, p, store)
+    build_history_store(spark, s, p, store, buckets=64)
+    assert len(stored_partitions(spark, store)) == 2  # the players hash to different buckets
     batch, _ = frames(spark, [summary(3, 10, 5, []), summary(4, 11, 5, [entry(1, 3)])], [])
     assert merge_fetch_batch_into(spark, store, batch, p) == 2
     rows = sorted((r.player_id, r.gameweek, r.total_points) for r in read_history_store(spark, store).collect())
     assert rows == [(11, 1, 3)]
-    # Players 10 and 11 hash to different buckets, so player 10's bucket was emptied.
-    stored = spark.read.parquet(f"{store}/histories")
-    assert stored.select("bucket").distinct().count() == 2
     assert merge_fetch_batch_into(spark, store, batch, p) == 0
     assert read_history_store(spark, store).count() == 1

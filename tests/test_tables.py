@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import fact, features, fixtures, histories, maintenance, model
+from panelcast.sources.snapshots import replace_partitions, stored_partitions
 
 
 def _src(data_root):
@@ -76,37 +78,21 @@ def test_csv_roundtrip_keeps_awkward_text(spark, tmp_path_factory):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
-def test_partition_refresh_leaves_old_partitions(spark, data_root, tmp_path_factory):
-    src = _src(data_root)
-    table = str(tmp_path_factory.mktemp("parts") / "fact")
-    f = fact.fact_table_frames(spark, src)
-    f.write.partitionBy("gameweek").parquet(table)
-    old = {p: os.path.getmtime(os.path.join(table, p)) for p in os.listdir(table) if p.startswith("gameweek=")}
-    out = maintenance.refresh_fact_partitions(spark, f, table, 25)
-    for p, t in old.items():
-        g = p.split("=")[1]
-        if g.isdigit() and int(g) < 25:
-            assert os.path.getmtime(os.path.join(table, p)) == t
-    assert same_rows(out, f)
-
-
 def test_naive_baseline_score_row(spark, data_root):
     row = model.naive_baseline_score(spark, _src(data_root)).first()
     assert row.n_rows > 0 and row.r2 is not None
 
 
-def test_partition_refresh_empties_a_recent_gameweek(spark, data_root, tmp_path_factory):
-    src = _src(data_root)
-    table = str(tmp_path_factory.mktemp("parts") / "fact")
-    f = fact.fact_table_frames(spark, src).checkpoint()
-    f.write.partitionBy("gameweek").parquet(table)
+@pytest.mark.parametrize("emptied", [False, True])
+def test_partition_refresh_leaves_old_partitions(spark, data_root, tmp_path, emptied):
+    table = str(tmp_path / "fact")
+    f = fact.fact_table_frames(spark, _src(data_root)).checkpoint()
+    replace_partitions(f, table, "gameweek")
+    before = stored_partitions(spark, table)
     last = f.agg(F.max("gameweek")).first()[0]
-    old = {p: os.path.getmtime(os.path.join(table, p)) for p in os.listdir(table) if p.startswith("gameweek=")}
-    shrunk = f.where(F.col("gameweek") != last)
-    out = maintenance.refresh_fact_partitions(spark, shrunk, table, last - 1)
-    assert same_rows(out, shrunk)
-    assert out.where(F.col("gameweek") == last).count() == 0
-    for p, t in old.items():
-        g = p.split("=")[1]
-        if g.isdigit() and int(g) < last - 1:
-            assert os.path.getmtime(os.path.join(table, p)) == t
+    now = f.where(F.col("gameweek").isNull() | (F.col("gameweek") != last)) if emptied else f
+    out = maintenance.refresh_fact_partitions(spark, now, table, last - 1)
+    assert same_rows(out, now)
+    after = stored_partitions(spark, table)
+    assert {g for g in before if before[g] == after.get(g)} == set(before) - {last - 1, last}
+    assert (last in after) != emptied
