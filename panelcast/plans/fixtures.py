@@ -53,12 +53,12 @@ def player_fixtures_from(players: DataFrame, teams: DataFrame, fixtures: DataFra
 
 
 def next_gameweek_rows(
-    players: DataFrame, teams: DataFrame, fixtures: DataFrame, fact: DataFrame
+    players: DataFrame, teams: DataFrame, fixtures: DataFrame, fact: DataFrame, gameweek: int | None = None
 ) -> DataFrame:
-    """Feature rows for every player fixture of the next gameweek ``G``: the
-    player's form at exactly ``G - 1`` and the team form at ``G - 1``. No
-    rows when ``G`` is NULL."""
-    g = next_gameweek(fixtures).first()[0]
+    """Feature rows for every player fixture of gameweek ``G``, the next one
+    unless ``gameweek`` is given: the player's form at exactly ``G - 1`` and
+    the team form at ``G - 1``. No rows when ``G`` is NULL."""
+    g = next_gameweek(fixtures).first()[0] if gameweek is None else gameweek
     stat_cols = [rolling_name(s, PLAYER_WINDOW) for s in PLAYER_FORM_STATS]
     in_g = F.col("gameweek") == g if g is not None else F.lit(False)
     in_previous = F.col("gameweek") == g - 1 if g is not None else F.lit(False)

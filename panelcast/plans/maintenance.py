@@ -43,10 +43,11 @@ STORED_PLAYER = T.StructType(
 )
 
 
-def _applied_fetches(summaries: DataFrame, raw_players: DataFrame) -> DataFrame:
-    """(player_id, fetch_id, fetched_at) of each known player's latest fetch."""
-    known = raw_players.select(F.col("id").alias("element")).distinct()
-    latest = latest_fetches(summaries).join(known, "element", "left_semi")
+def _applied_fetches(summaries: DataFrame, raw_players: DataFrame | None) -> DataFrame:
+    """(player_id, fetch_id, fetched_at) of each known player's latest fetch, or of everyone's."""
+    latest = latest_fetches(summaries)
+    if raw_players is not None:
+        latest = latest.join(raw_players.select(F.col("id").alias("element")).distinct(), "element", "left_semi")
     return latest.select(F.col("element").alias("player_id"), "fetch_id", "fetched_at")
 
 
@@ -62,13 +63,14 @@ def _with_matches(applied: DataFrame, summaries: DataFrame, buckets: int) -> Dat
 
 
 def build_history_store(
-    spark: SparkSession, summaries: DataFrame, raw_players: DataFrame, store: str, buckets: int | None = None
+    spark: SparkSession, summaries: DataFrame, raw_players: DataFrame | None, store: str, buckets: int | None = None
 ) -> str:
     """Store the clean history of `summaries` and each player's applied fetch under `store`, in place
-    of what it held. The number of buckets follows from the player list and stays until a rebuild."""
-    if buckets is None:
-        buckets = 1 + raw_players.count() // PLAYERS_PER_BUCKET
+    of what it held. Without a player list everyone fetched is stored. The number of buckets follows
+    from that of the players and stays until a rebuild."""
     applied = materialize(_applied_fetches(summaries, raw_players))
+    if buckets is None:
+        buckets = 1 + (applied if raw_players is None else raw_players).count() // PLAYERS_PER_BUCKET
     replace_partitions(_with_matches(applied, summaries, buckets), store, "bucket")
     return store
 
@@ -79,7 +81,7 @@ def read_history_store(spark: SparkSession, store: str) -> DataFrame:
     return stored.select("player_id", "m.*").select(*HISTORY_COLUMNS)
 
 
-def merge_fetch_batch_into(spark: SparkSession, store: str, batch: DataFrame, raw_players: DataFrame) -> int:
+def merge_fetch_batch_into(spark: SparkSession, store: str, batch: DataFrame, raw_players: DataFrame | None) -> int:
     """Merge a batch of raw fetches into the history store. A player's rows
     are replaced only when the batch holds a fetch later (fetched_at, then
     fetch_id) than the one applied. Returns the number of players replaced."""

@@ -19,7 +19,17 @@ from panelcast.plans.features import PLAYER_WINDOW, player_form, training_rows
 from panelcast.plans.fixtures import next_gameweek_rows
 from panelcast.plans.histories import player_histories_table
 from panelcast.plans.ingest import fixtures_table, next_gameweek, players_table, teams_table
-from panelcast.plans.model import BoostingParams, load_model, predict, save_model, score, train_on
+from panelcast.plans.model import (
+    BoostingParams,
+    current_model_path,
+    load_model,
+    model_store,
+    predict,
+    save_model,
+    score,
+    train_on,
+    train_points_model,
+)
 from panelcast.session import new_run_dir
 from panelcast.sources import raw
 from panelcast.sources.store import (
@@ -137,5 +147,9 @@ def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def predict_next_gameweek(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predictions for every player fixture of the next gameweek."""
-    return predict_next_gameweek_into(spark, source_dir, new_run_dir(spark, "next-gameweek"))
+    """Predictions for every player fixture of the next gameweek, by the model that
+    `train_points_model` saved for these tables; only where there is none is it run first."""
+    store = model_store(spark, source_dir)
+    if current_model_path(spark, store) is None:
+        train_points_model(spark, source_dir)
+    return score_next_gameweek(spark, source_dir, current_model_path(spark, store), f"{store}/predictions")
