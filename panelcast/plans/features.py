@@ -116,6 +116,15 @@ def training_rows(
     )
 
 
+def form_report(fact: DataFrame) -> DataFrame:
+    """Each fact row's points next to the form that the player had in the gameweek before, NULL
+    without a row there."""
+    stats = [rolling_name(s, PLAYER_WINDOW) for s in PLAYER_FORM_STATS]
+    form = rolling_means(fact, ["player_id"], "gameweek", PLAYER_FORM_STATS, PLAYER_WINDOW, keep=["player_name", LABEL])
+    before = from_previous_period(form, ["player_id"], "gameweek", stats)
+    return before.select("player_id", "player_name", "gameweek", *stats, LABEL)
+
+
 def label_weights_for(fact: DataFrame) -> DataFrame:
     """One row per gameweek 1..G (G the largest gameweek) with its weight."""
     top = fact.agg(F.max("gameweek").alias("_g"))
@@ -181,3 +190,8 @@ def label_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 def weighted_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The blended label of every fact row."""
     return weighted_label_rows(fact_table_frames(spark, source_dir))
+
+
+def player_form_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form before each gameweek and the points then scored, cold start included."""
+    return form_report(fact_table_frames(spark, source_dir))

@@ -95,3 +95,15 @@ def standardize_features_sql() -> str:
     )
     scaled = ",\n       ".join(f"(td.{c} - st.m_{c}) / st.d_{c} AS {c}" for c in inputs)
     return expected_sql("standardize_features", training_data=training_sql(1), stats=stats, scaled=scaled)
+
+
+def form_report_sql() -> str:
+    """Each row's points next to the player's form one gameweek before."""
+    return expected_sql("player_form_report", player_rolling=rolling_sql(1), previous_columns=_previous_columns(1))
+
+
+def carry_over_sql() -> str:
+    """Last season's closing form of the new season's players."""
+    means = ",\n       ".join(f"CASE WHEN count({s}) = 5 THEN avg({s}) END AS {s}_last_season" for s in FORM_STATS)
+    carried = ", ".join(f"c.{s}_last_season" for s in FORM_STATS)
+    return expected_sql("carry_over_form", means=means, carried=carried)
