@@ -40,9 +40,11 @@ BLOCK_SIGNATURES = 2_000
 BLOCK_SETS = 500
 #: Shingles that are counted at once.
 BLOCK_SHINGLES = 4_096
-#: Compared pairs of signatures, and of sets, that one task takes.
-TASK_SIGNATURES = 10_000_000
-TASK_SETS = 250_000
+#: Compared pairs that one task takes, and texts, of signatures and of sets.
+TASK_SIGNATURES = 10_000_000, 50_000
+TASK_SETS = 250_000, 2_000
+#: Rows of a narrow table that are sent to every task at most.
+BROADCAST_ROWS = 100_000
 #: Rows of buckets, pairs or links that one task takes.
 TASK_ROWS = 100_000
 #: Texts whose shingle sets one task writes.
@@ -209,11 +211,13 @@ def _links_in(blocks: DataFrame, compare: Callable[[pa.Table], pa.Table], tasks:
     return dealt.groupBy("task").applyInArrow(lambda rows: _by_block(rows, compare), "a long, b long")
 
 
-def _compared(apart: DataFrame) -> int:
-    """How many pairs of texts the blocks compare."""
+def _tasks_for(apart: DataFrame, pairs: int, texts: int) -> int:
+    """How many tasks it takes to compare the units, with so many pairs and texts in each."""
     of_root = apart.groupBy("unit", "root").agg(F.count("*").cast("double").alias("texts"))
     units = of_root.groupBy("unit").agg(F.sum("texts").alias("all"), F.max("texts").alias("inside"))
-    return int(units.agg(F.sum(F.col("all") * (F.col("all") - F.col("inside")))).first()[0] or 0)
+    compared = F.sum(F.col("all") * (F.col("all") - F.col("inside")))
+    most = units.agg(F.greatest(compared / pairs, F.sum("all") * 2 / texts)).first()[0]
+    return 1 + int(most or 0)
 
 
 def _resembling(block: pa.Table) -> pa.Table:
@@ -287,20 +291,22 @@ class _Verifier:
         Texts with agreeing signatures form groups, whatever the units are; each group's sets are
         compared once.
         """
-        blocks = join_small(_blocks(apart, BLOCK_SIGNATURES), self.texts.select("node", "marks"), "node")
-        groups = connected(_links_in(blocks, _resembling, 1 + _compared(apart) // TASK_SIGNATURES))
+        marks = self.texts.select("node", "marks")
+        blocks = join_small(_blocks(apart, BLOCK_SIGNATURES), marks, "node", max_rows=BROADCAST_ROWS)
+        groups = connected(_links_in(blocks, _resembling, _tasks_for(apart, *TASK_SIGNATURES)))
         groups = groups.select("node", F.col("root").alias("unit"))
         apart = apart.select("node", "root").distinct().join(groups, "node").select("unit", "node", "root").checkpoint()
         self._make_sets(apart.select("node"))
         blocks = _blocks(apart, BLOCK_SETS).join(self.sets, "node")
         compare = partial(_compare, similarity=self.similarity)
-        return _links_in(blocks, compare, 1 + _compared(apart) // TASK_SETS).checkpoint()
+        return _links_in(blocks, compare, _tasks_for(apart, *TASK_SETS)).checkpoint()
 
     @staticmethod
     def _of_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
         """The pairs with a column of both their texts, as `one` and `other`."""
         sides = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        both = join_small(nodes.select("node", column), sides, "node").groupBy("a", "b").agg(F.collect_list(column).alias("of"))
+        both = join_small(nodes.select("node", column), sides, "node", max_rows=BROADCAST_ROWS)
+        both = both.groupBy("a", "b").agg(F.collect_list(column).alias("of"))
         return both.select("a", "b", F.col("of")[0].alias("one"), F.col("of")[1].alias("other"))
 
     def _make_sets(self, nodes: DataFrame) -> None:
