@@ -21,7 +21,7 @@ END_ID = 50256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words that a worker remembers; beyond this many it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 #: Longer stretches without a space are encoded each time.
 LONGEST_REMEMBERED = 64
 
