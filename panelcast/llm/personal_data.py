@@ -1,9 +1,11 @@
 """Personal data in documents, and the words that give it away.
 
-E-mail and IP addresses, card and phone numbers are found by their form. Around
-each such value, co-occurrence over the whole corpus estimates how far a word
-reveals it: P(value | word) against P(value), in bits. Words beyond the threshold
-are generalised, and removed where they all but name the value.
+E-mail and IP addresses, card and phone numbers are found by their form. They are
+the protected entities, as are groups of related values: an e-mail domain, an IP
+network, a phone exchange. Co-occurrence over the whole corpus estimates how far a
+word reveals an entity: P(entity | word) against P(entity), in bits. Words beyond the
+thresholds are generalised wherever they occur, and removed where they all but name
+the entity.
 """
 
 from __future__ import annotations
@@ -25,20 +27,21 @@ PATTERNS = {
 SIGNS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 TERM = "term"
 
-#: Characters on either side of a value in which words are taken to be about it.
-NEARBY = 60
 WORD = r"\p{L}{3,}+"
-#: Different surroundings in which a word must stand beside a value; copies of a text count once.
-LEAST_SURROUNDINGS = 3
-#: Bits by which a word must raise a value's probability, and that probability.
+#: Characters before and after a text's first value that tell its copies from other texts.
+CONTEXT = 40
+#: Different contexts in which a word and an entity must occur together; copies of a text count once.
+LEAST_CONTEXTS = 3
+#: Bits by which a word must raise an entity's probability, and that probability.
 LEAST_BITS = 4.0
 GENERALISE_FROM = 0.5
 REMOVE_FROM = 0.9
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """All matches with their places: an array of start, end (from 0, exclusive) and value."""
-    gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     none = F.expr("CAST(array() AS array<struct<start: int, end: int, value: string>>)")
 
     def add(state: Column, pair: Column) -> Column:
@@ -81,79 +84,134 @@ def personal_spans(text: Column) -> Column:
     return F.when(text.rlike("[@0-9]"), F.array_sort(F.concat(*(of(*x) for x in enumerate(PATTERNS))))).otherwise(none)
 
 
-def revealing_terms(docs: DataFrame) -> DataFrame:
-    """Words near personal values that reveal them: doc_id, text_hash, start, end and posterior.
+def _words(text: Column) -> Column:
+    """The distinct words of a text that aren't part of an e-mail address."""
+    bare = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(bare, F.lit(WORD), F.lit(0)))
 
-    `docs` has doc_id, text, text_hash and spans.
+
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.transform(_words(text), F.lower))
+
+
+def _entities(spans: Column) -> Column:
+    """The distinct values of a text and the groups that they belong to."""
+
+    def of(span: Column) -> Column:
+        kind, value = span["kind"], F.lower(span["value"])
+        digits = F.regexp_replace(value, "[^0-9]", "")
+        own = F.when(kind.isin("card", "phone"), digits).otherwise(value)
+        group = (
+            F.when(kind == "email", F.substring_index(value, "@", -1))
+            .when(kind == "ip", F.substring_index(value, ".", 3))
+            .when(kind == "phone", F.regexp_replace(digits, "[0-9]{4}$", "-"))
+        )
+        return F.array(F.concat(kind, F.lit(" "), own), F.concat(kind, F.lit(" "), group))
+
+    return F.array_distinct(F.array_compact(F.flatten(F.transform(spans, of))))
+
+
+def revealing_terms(found: DataFrame) -> DataFrame:
+    """Words that reveal a protected entity: term (in lower case) and posterior, the entity's probability.
+
+    `found` has text and spans (see `personal_spans`). A word's probability is taken over all
+    texts that hold it, with one more text that lacks the entity, so that rare words need more
+    evidence. Words are counted before they are joined: only those that have personal data in
+    enough of their texts are held against single entities.
     """
-    span = F.explode("spans").alias("span")
-    beside = docs.where(F.size("spans") > 0).select("doc_id", "text", "text_hash", span)
-    begin = F.greatest(F.col("span.start") - NEARBY, F.lit(0))
-    beside = beside.withColumn("begin", begin).withColumn(
-        "around", F.expr(f"substring(text, begin + 1, span.end - begin + {NEARBY})")
+    first = F.col("spans")[0]
+    before = F.greatest(first["start"] - CONTEXT, F.lit(0))
+    context = F.xxhash64(
+        F.substring(F.col("text"), before + 1, first["start"] - before),
+        F.substring(F.col("text"), first["end"] + 1, F.lit(CONTEXT)),
     )
-    near = beside.select(
-        "doc_id", "text_hash", "begin", "span", F.xxhash64("around").alias("surroundings"),
-        F.length("around").alias("length"), F.explode(located(F.col("around"), WORD)).alias("word"),
+    holders = (
+        found.where(F.size("spans") > 0)
+        .select(context.alias("context"), _entities(F.col("spans")).alias("entities"), _terms(F.col("text")).alias("terms"))
+        .checkpoint()
     )
-    start, end = F.col("begin") + F.col("word.start"), F.col("begin") + F.col("word.end")
-    near = (
-        near.where(((F.col("word.start") > 0) | (F.col("begin") == 0)) & (F.col("word.end") < F.col("length")))
-        .where((end <= F.col("span.start")) | (start >= F.col("span.end")))
-        .select(
-            "doc_id", "text_hash", "surroundings", F.lower("span.value").alias("value"),
-            F.lower("word.value").alias("term"), start.alias("start"), end.alias("end"),
-        )
+    contexts = F.count_distinct("context")
+    entities = (
+        holders.select("context", F.explode("entities").alias("entity"))
+        .groupBy("entity")
+        .agg(F.count("*").alias("entity_texts"), contexts.alias("contexts"))
+        .where(F.col("contexts") >= LEAST_CONTEXTS)
+        .drop("contexts")
         .checkpoint()
     )
-    together = (
-        near.groupBy("term", "value")
-        .agg(F.count_distinct("surroundings").alias("surroundings"), F.count_distinct("text_hash").alias("both"))
-        .where(F.col("surroundings") >= LEAST_SURROUNDINGS)
+    if entities.isEmpty():
+        return found.sparkSession.createDataFrame([], "term string, posterior double")
+    held = holders.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("held"))
+    texts = found.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
+    suspects = (
+        held.where(F.col("held") >= LEAST_CONTEXTS)
+        .join(texts, "term")
+        .where(F.col("held") >= GENERALISE_FROM * (F.col("texts") + 1))
+        .select("term", "texts")
         .checkpoint()
     )
-    if together.isEmpty():
-        return near.select("doc_id", "text_hash", "start", "end", F.lit(0.0).alias("posterior")).limit(0)
-    texts = docs.select("text_hash").distinct().count()
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term")
-    terms = together.select("term").distinct()
-    with_term = join_small(docs.select("text_hash", words), terms, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"))
-    with_value = near.groupBy("value").agg(F.count_distinct("text_hash").alias("value_texts"))
-    posterior = F.col("both") / F.col("texts")
-    telling = (
-        together.join(with_term, "term")
-        .join(with_value, "value")
+    words = holders.select("context", "entities", F.explode("terms").alias("term"))
+    together = join_small(words, suspects, "term").select("term", "texts", "context", F.explode("entities").alias("entity"))
+    posterior = F.col("both") / (F.col("texts") + 1)
+    return (
+        join_small(together, entities, "entity")
+        .groupBy("term", "texts", "entity", "entity_texts")
+        .agg(F.count("*").alias("both"), contexts.alias("contexts"))
+        .where(F.col("contexts") >= LEAST_CONTEXTS)
         .withColumn("posterior", posterior)
         .where(F.col("posterior") >= GENERALISE_FROM)
-        .where(F.log2(F.col("posterior") * F.lit(texts) / F.col("value_texts")) >= LEAST_BITS)
-        .select("term", "value", "posterior")
+        .where(F.log2(F.col("posterior") * F.lit(found.count()) / F.col("entity_texts")) >= LEAST_BITS)
+        .groupBy("term")
+        .agg(F.max("posterior").alias("posterior"))
     )
-    found = near.join(telling, ["term", "value"])
-    return found.groupBy("doc_id", "text_hash", "start", "end").agg(F.max("posterior").alias("posterior"))
+
+
+def _searched(docs: DataFrame) -> DataFrame:
+    """row (all columns of `docs`), text, spans and terms; the caller's names can't clash with these."""
+    found = docs.select(F.struct("*").alias("row")).select("row", F.col("row.text").alias("text"))
+    found = found.withColumn("spans", personal_spans(F.col("text")))
+    none = F.expr("CAST(array() AS array<struct<start: int, end: int, posterior: double>>)")
+    terms = revealing_terms(found.select("text", "spans")).checkpoint()
+    if terms.isEmpty():
+        return found.withColumn("terms", none)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    words = found.select(text_hash, F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+    telling = (
+        join_small(words, terms, "term")
+        .groupBy("text_hash")
+        .agg(F.collect_set(F.struct("word", "posterior")).alias("telling"))
+        .checkpoint()
+    )
+    found = join_small(found.select("*", text_hash), telling, "text_hash", "left")
+    any_word = F.array_join(F.transform("telling", lambda t: t["word"]), "|")
+    pattern = F.concat(F.lit(PATTERNS["email"] + r"|(?<!\p{L})(?:"), any_word, F.lit(r")(?!\p{L})"))
+    posteriors = F.map_from_entries("telling")
+    places = F.transform(
+        F.filter(located(F.col("text"), pattern), lambda place: ~place["value"].contains("@")),
+        lambda place: F.struct(
+            place["start"].alias("start"), place["end"].alias("end"), posteriors[place["value"]].alias("posterior")
+        ),
+    )
+    return found.withColumn("terms", F.when(F.col("telling").isNotNull(), places).otherwise(none))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """All columns of `docs`, with spans (see `personal_spans`) and terms (start, end, posterior).
 
-    Null texts have neither. Repeated rows are returned each. Columns of `docs` with these
-    names are replaced.
+    Terms are all places of words that reveal an entity, in whichever document they stand.
+    Null and empty texts have neither. Repeated rows are returned each. Columns of `docs`
+    named spans or terms give way to these.
     """
-    docs = docs.drop("spans", "terms", "text_hash")
-    found = docs.withColumns({"spans": personal_spans(F.col("text")), "text_hash": F.xxhash64("text")})
-    terms = revealing_terms(found.select("doc_id", "text", "text_hash", "spans"))
-    of_text = terms.groupBy("doc_id", "text_hash").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "posterior"))).alias("terms")
-    )
-    none = F.expr("CAST(array() AS array<struct<start: int, end: int, posterior: double>>)")
-    of_text = of_text.checkpoint()
-    joined = found.withColumn("terms", none)
-    if not of_text.isEmpty():
-        joined = join_small(found, of_text, ["doc_id", "text_hash"], "left").withColumn("terms", F.coalesce("terms", none))
-    return joined.select(*docs.columns, "spans", "terms")
+    return _searched(docs.drop("spans", "terms")).select("row.*", "spans", "terms")
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
-    """`docs` with personal data replaced by its kind and revealing words generalised or removed."""
+    """`docs` with personal data replaced by its kind and revealing words generalised or removed.
+
+    Only the column text changes; all others pass as they are, whatever their names. Null
+    and empty texts stay so, repeated rows are returned each, and an empty table gives an
+    empty one.
+    """
     marked = F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("label")))
     words = F.transform("terms", lambda t: F.struct(
@@ -171,10 +229,9 @@ def sanitised(docs: DataFrame) -> DataFrame:
     def finish(state: Column) -> Column:
         return F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
 
-    found = find_personal_data(docs)
     cuts = F.array_sort(F.concat(marked, words))
-    text = F.when(F.size("spans") + F.size("terms") > 0, F.aggregate(cuts, start, replace, finish)).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    text = F.when(F.size(cuts) > 0, F.aggregate(cuts, start, replace, finish)).otherwise(F.col("text"))
+    return _searched(docs).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def personal_data_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
