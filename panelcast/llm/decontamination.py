@@ -32,23 +32,24 @@ UNITS = (
     NUMBER + r"(\s?+)(?:mm|cm|km|m|in|ft|miles?|mg|kg|g|lbs?|oz|ml|l|litres?|liters?|seconds?|s|minutes?|min|hours?|h"
     r"|days?|weeks?|months?|years?|percent|dollars?|euros?|[%$€£°])(?![\p{L}\p{N}])"
 )
-#: A capitalised word within a sentence.
-NAMES = r"(?<=[\p{Ll}\p{N}›,;] )\p{Lu}\p{Ll}++"
+#: Any capitalised word: at the start of a sentence a name can't be told from other words, and
+#: a word that stayed the same is a slot with one counterpart.
+NAMES = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}++"
 #: Marks around a word that don't belong to it.
 AROUND_WORDS = r"""(?<!\S)["'(\[{]++|[.,;:!?"')\]}]++(?!\S)"""
 PUNCTUATION = ".,;:!?*%$#&|\"'()[]{}<>=_~`/\\+-"
 
 
-def _typed(text: Column) -> Column:
-    """The text with typed slots in place of its values."""
-    named = F.regexp_replace(text, NAMES, NAME)
-    numbered = F.regexp_replace(F.regexp_replace(named, NUMBERS, NUMBER), UNITS, NUMBER + "$1" + UNIT)
-    return F.when(text.rlike("[0-9]"), numbered).otherwise(named)
+def _typed(text: Column, names: bool = True) -> Column:
+    """The text with typed slots in place of its values; names may stay as they are."""
+    numbered = F.regexp_replace(F.regexp_replace(text, NUMBERS, NUMBER), UNITS, NUMBER + "$1" + UNIT)
+    numbered = F.when(text.rlike("[0-9]"), numbered).otherwise(text)
+    return F.regexp_replace(numbered, NAMES, NAME) if names else numbered
 
 
-def template(text: Column) -> Column:
+def template(text: Column, names: bool = True) -> Column:
     """The text with typed slots, in lower case without punctuation."""
-    return F.lower(F.translate(_typed(text), PUNCTUATION, ""))
+    return F.lower(F.translate(_typed(text, names), PUNCTUATION, ""))
 
 
 def _words(text: Column) -> Column:
@@ -72,13 +73,19 @@ def _windows(words: str, size: int = WINDOW_WORDS) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """item_id, window, at (its place) and windows (how many different ones the item has)."""
-    words = benchmark.where("text IS NOT NULL").select("item_id", _words(template(F.col("text"))).alias("words"))
-    placed = words.select("item_id", "words", F.posexplode(_windows("words")).alias("at", "window"))
+    """item_id, names, window, at (its place) and windows (how many different ones the item has).
+
+    Each item has two templates: one with typed names finds other names, one with the names
+    themselves finds copies in lower case.
+    """
+    texts = benchmark.where("text IS NOT NULL").select("item_id", "text", F.explode(F.array(F.lit(True), F.lit(False))).alias("names"))
+    of_item = F.when(F.col("names"), template(F.col("text"))).otherwise(template(F.col("text"), False))
+    words = texts.select("item_id", "names", _words(of_item).alias("words"))
+    placed = words.select("item_id", "names", "words", F.posexplode(_windows("words")).alias("at", "window"))
     literal = F.filter(F.slice("words", F.col("at") + 1, WINDOW_WORDS), lambda w: ~w.contains("›"))
-    telling = placed.where(F.size(literal) >= LEAST_LITERAL).select("item_id", "window", "at")
-    sizes = telling.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
-    return telling.join(sizes, "item_id").checkpoint()
+    telling = placed.where(F.size(literal) >= LEAST_LITERAL).select("item_id", "names", "window", "at")
+    sizes = telling.groupBy("item_id", "names").agg(F.count_distinct("window").alias("windows"))
+    return telling.join(sizes, ["item_id", "names"]).checkpoint()
 
 
 def _slots(matched: DataFrame, docs: DataFrame, benchmark: DataFrame, windows: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def _slots(matched: DataFrame, docs: DataFrame, benchmark: DataFrame, windows: D
 
     values = F.slice("raw", F.col("at") + 1, WINDOW_WORDS)
     of_docs = placed(join_small(docs, matched.select("doc_id").distinct(), "doc_id"), "doc_id")
-    of_items = placed(benchmark, "item_id").join(windows.select("item_id", "at"), ["item_id", "at"])
+    of_items = placed(benchmark, "item_id").join(windows.select("item_id", "at").distinct(), ["item_id", "at"])
     slots = F.slice("words", F.col("at") + 1, WINDOW_WORDS)
     of_items = of_items.select(
         "item_id", "window", values.alias("asked"), slots.alias("slots"), F.col("at").alias("item_at"), F.size("words").alias("length")
@@ -143,7 +150,8 @@ def _word_by_word(docs: DataFrame, items: DataFrame, similarity: float) -> DataF
     asked = asked.checkpoint()
     sizes = sorted(row["size"] for row in asked.select("size").distinct().collect())
     if not sizes:
-        return docs.select("doc_id").crossJoin(items.select("item_id")).select("*", F.lit(0.0).alias("share")).limit(0)
+        item_id = F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id")
+        return docs.select("doc_id", item_id, F.lit(0.0).alias("share")).limit(0)
 
     def windows(size: int) -> Column:
         hashed = F.coalesce(_windows("words", size), F.array().cast("array<bigint>"))
@@ -165,7 +173,7 @@ def _word_by_word(docs: DataFrame, items: DataFrame, similarity: float) -> DataF
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs of a document and a benchmark item that it holds.
 
-    Returns doc_id, item_id, share (of the item's windows that the document has), slots
+    Returns doc_id, item_id, share (of the windows of one of the item's templates), slots
     (different slot values of the item) and consistent (those with one counterpart where the
     document holds it). Items without a telling template are found by their own words and
     values; slots and consistent are 0 there. Null and empty texts match nothing. Rows that
@@ -173,14 +181,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     """
     docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text")
     windows = _benchmark_windows(benchmark)
-    words = docs.where("text IS NOT NULL").select("doc_id", _words(template(F.col("text"))).alias("words"))
-    of_docs = words.select("doc_id", F.explode(_windows("words")).alias("window"))
+    words = docs.where("text IS NOT NULL").select(
+        "doc_id", _words(template(F.col("text"))).alias("typed"), _words(template(F.col("text"), False)).alias("literal")
+    )
+    both = F.array(
+        F.struct(F.lit(True).alias("names"), _windows("typed").alias("windows")),
+        F.struct(F.lit(False).alias("names"), _windows("literal").alias("windows")),
+    )
+    of_docs = words.select("doc_id", F.explode(both).alias("of")).select("doc_id", "of.names", F.explode("of.windows").alias("window"))
     matched = (
-        join_small(of_docs, windows.select("item_id", "window", "windows").distinct(), "window")
-        .groupBy("doc_id", "item_id", "windows")
+        join_small(of_docs, windows.drop("at").distinct(), ["window", "names"])
+        .groupBy("doc_id", "item_id", "names", "windows")
         .agg((F.count_distinct("window") / F.col("windows")).alias("share"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("share").alias("share"))
         .where(F.col("share") >= similarity)
-        .select("doc_id", "item_id", "share")
         .checkpoint()
     )
     slots = _slots(matched, docs, benchmark, windows)
@@ -197,9 +212,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    found = contaminated(docs, benchmark).select("doc_id").distinct().checkpoint()
-    return join_small(docs, found, "doc_id", "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Null and empty texts are kept. Rows that repeat an id count as one document and go or
+    stay together; rows without an id are told apart by their text.
+    """
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("doc_id"))
+    found = contaminated(keyed.select("doc_id", "row.text"), benchmark).select("doc_id").distinct().checkpoint()
+    return join_small(keyed, found, "doc_id", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
