@@ -10,6 +10,8 @@ only the columns they need from the Parquet files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ from panelcast.plans.fact import fact_table_frames
 from panelcast.plans.features import PLAYER_WINDOW, player_form, training_rows
 from panelcast.plans.histories import player_histories_table, quarantine_table
 from panelcast.plans.ingest import fixtures_table, players_table, teams_table
-from panelcast.session import new_run_dir
+from panelcast.session import new_run_dir, source_store
 from panelcast.sources import raw
-from panelcast.sources.store import read_table, write_version
+from panelcast.sources.store import read_current, read_table, write_version
 
 
 def publish(df: DataFrame, table_root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -96,6 +98,65 @@ def publish_quarantine(spark: SparkSession, source_dir: str, table_root: str) ->
 # ------------------------------------------------------------ table queries
 
 
+def tables_of(spark: SparkSession, source_dir: str) -> str:
+    """The folder with the current tables made from ``source_dir``."""
+    return source_store(spark, "tables", source_dir)
+
+
+def _stored(job: Callable[[SparkSession, str, str], DataFrame], name: str, spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run a publishing job on the current tables of ``source_dir``, keep its
+    report as the table ``<name>_report`` next to them and return the stored rows."""
+    root = tables_of(spark, source_dir)
+    write_version(job(spark, source_dir, root), f"{root}/{name}_report")
+    return read_current(spark, f"{root}/{name}")
+
+
+def stored_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the current players table, report its row count; the stored rows."""
+    return _stored(publish_players, "players", spark, source_dir)
+
+
+def stored_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the current teams table, report its row count; the stored rows."""
+    return _stored(publish_teams, "teams", spark, source_dir)
+
+
+def stored_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the current fixtures table, report its row count and the next
+    gameweek; the stored rows."""
+    return _stored(publish_fixtures, "fixtures", spark, source_dir)
+
+
+def stored_player_histories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the current match history, report its row count and gameweek
+    range; the stored rows."""
+    return _stored(publish_player_histories, "player_histories", spark, source_dir)
+
+
+def stored_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the current quarantine table, report its entries per reason;
+    the stored rows."""
+    return _stored(publish_quarantine, "quarantine_histories", spark, source_dir)
+
+
+def stored_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the current fact table, report its size and column types; the
+    stored rows."""
+    return _stored(publish_fact_table, "fact_table", spark, source_dir)
+
+
+def stored_player_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the current player statistics, report their row count and
+    gameweek range; the stored rows."""
+    return _stored(publish_player_stats, "player_stats", spark, source_dir)
+
+
+def stored_training_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the current training table, report its rows per set; the stored
+    rows."""
+    return _stored(publish_training_data, "training_data", spark, source_dir)
+
+
 def quarantine_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the quarantine table into a new folder; entries per reason."""
     return publish_quarantine(spark, source_dir, new_run_dir(spark, "quarantine"))

@@ -9,6 +9,7 @@ temporary folder.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,3 +57,10 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     root = (base or shared_dir(spark)).rstrip("/")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{root}/panelcast/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def source_store(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The shared folder in which a job keeps what it makes of the tables in
+    ``source_dir``. The name depends on that folder alone, so later runs find
+    and replace what earlier ones stored."""
+    return f"{shared_dir(spark)}/panelcast/{job}/{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"

@@ -3,7 +3,9 @@ what was written."""
 
 import os
 
-from panelcast.plans import publish
+import pytest
+
+from panelcast.plans import fact, features, histories, ingest, publish
 from panelcast.plans.histories import quarantine_histories
 from panelcast.plans.ingest import next_gameweek_from
 from panelcast.session import new_run_dir
@@ -62,3 +64,27 @@ def test_team_and_statistics_reports(spark, data_root):
     stored = read_current(spark, f"{root}/player_stats")
     assert stats.num_rows == stored.count() and len(stored.columns) == 12
     assert (stats.min_gameweek, stats.max_gameweek) == tuple(stored.selectExpr("min(gameweek)", "max(gameweek)").first())
+
+
+@pytest.mark.parametrize(
+    ("stored", "built", "name"),
+    [
+        (publish.stored_players, ingest.ingest_players, "players"),
+        (publish.stored_teams, ingest.ingest_teams, "teams"),
+        (publish.stored_fixtures, ingest.ingest_fixtures, "fixtures"),
+        (publish.stored_player_histories, histories.player_histories, "player_histories"),
+        (publish.stored_quarantine, histories.quarantine_histories, "quarantine_histories"),
+        (publish.stored_fact_table, fact.fact_table, "fact_table"),
+        (publish.stored_player_stats, features.player_stats, "player_stats"),
+        (publish.stored_training_data, features.training_data, "training_data"),
+    ],
+)
+def test_stored_rows_equal_the_built_table(spark, data_root, stored, built, name):
+    src = os.path.join(data_root, "odd")
+    root = publish.tables_of(spark, src)
+    before = current_version(spark, f"{root}/{name}")
+    rows, want = stored(spark, src).checkpoint(), built(spark, src).checkpoint()
+    assert rows.dtypes == want.dtypes
+    assert rows.exceptAll(want).count() == 0 and want.exceptAll(rows).count() == 0
+    assert current_version(spark, f"{root}/{name}") != before
+    assert not read_current(spark, f"{root}/{name}_report").isEmpty()
