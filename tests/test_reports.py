@@ -5,7 +5,7 @@ import datetime as dt
 from builders import T0, entry, frames, player, summary
 from pyspark.sql import functions as F
 
-from panelcast.plans import reconcile, seasons, versions
+from panelcast.plans import point_in_time, reconcile, seasons, versions
 from panelcast.plans.features import PLAYER_FORM_STATS
 from panelcast.plans.ingest import fixtures_table, players_table, teams_table
 from panelcast.sources import schemas
@@ -56,3 +56,19 @@ def test_only_hashes_unique_in_both_seasons_link(spark):
     assert got == {11: (1, 5.0, 4.0)} | {p: (None, None, 4.0) for p in (12, 14, 15, 16)}
     short = seasons.carried_form(last.where("gameweek < 5"), new).where("player_id = 11").first()
     assert (short.last_player_id, short.bps_last_season) == (1, None)
+
+
+def test_a_correction_that_landed_later_is_no_feature(spark):
+    def fetch(number: int, day: int, points: dict[int, int]) -> dict:
+        return summary(number, 10, 24 * day, [entry(g, p) for g, p in points.items()])
+
+    # Gameweek g begins on day 10 g; the fetch on day 41 corrects gameweek 3 and the one on day 40 comes too late.
+    fetches = [fetch(1, 35, {2: 1, 3: 5}), fetch(2, 40, {2: 1, 3: 7}), fetch(3, 41, {2: 1, 3: 8, 4: 2}), fetch(4, 52, {2: 1, 3: 8, 4: 2, 5: 6})]
+    games = [fixture(g, 9, 1) | {"kickoff_time": (T0 + dt.timedelta(days=10 * g)).strftime("%Y-%m-%dT%H:%M:%SZ")} for g in range(1, 6)]
+    s, p = frames(spark, [*fetches, fetches[0]], [player(10)])
+    starts = point_in_time.first_kickoffs(fixtures_table(spark.createDataFrame(games, schemas.RAW_FIXTURES)))
+    people = spark.createDataFrame([(10, 3, 5)], "player_id long, element_type long, team_id long")
+    known = point_in_time.known_matches(s, people, starts)
+    assert sorted((r.known_for, r.gameweek, r.total_points) for r in known.collect()) == [
+        (4, 2, 1), (4, 3, 5), (5, 2, 1), (5, 3, 8), (5, 4, 2),
+    ]
