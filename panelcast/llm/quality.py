@@ -1,9 +1,9 @@
 """Quality rules whose thresholds follow each language and source.
 
-Every document is measured; quantile sketches of the measures are built per
-language and source and merged into one per language, which stands in for sources
-with few documents. A document fails where it lies far outside its group's usual
-range.
+Every document is measured; quantile sketches of the measures and of the texts' lengths
+are built per language and source and merged into one per language. Both have a say in a
+source's thresholds: its own the more, the more documents it has. A document fails where
+it lies far outside the usual range of its group.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
-#: Measures, and the least range that a group is granted: shares of the words' characters or of the words.
-MEASURES = {"symbol_share": 0.01, "shout_share": 0.01, "repeat_share": 0.1}
+#: Measures: what each is a share of, and how many of these any text may have. What share that
+#: is depends on how long a group's short texts are.
+MEASURES = {"symbol_share": ("word_chars", 10), "shout_share": ("word_chars", 10), "repeat_share": ("n_words", 15)}
 #: How many ranges (between the quartiles) above the upper quartile a document may lie.
 RANGES = 3.0
-#: Documents from which a source has thresholds of its own.
-OWN_THRESHOLDS = 100
+#: The part of a group's texts that counts as short.
+SHORT = 0.1
+#: A source with this many documents has as much say in its thresholds as its language.
+EVEN_DOCUMENTS = 100
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -68,19 +71,32 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def thresholds(docs: DataFrame) -> DataFrame:
-    """The highest usual value of every measure, per lang and source."""
+    """The highest usual value of every measure, per lang and source.
+
+    Lengths only count of texts with enough words to pass; a group without such texts has no say."""
+    long_enough = F.col("n_words") >= LEAST_WORDS
+    sketched = {name: F.kll_sketch_agg_double(name) for name in MEASURES}
+    for name in {of for of, _ in MEASURES.values()}:
+        sketched[name] = F.kll_sketch_agg_double(F.when(long_enough, F.col(name)).cast("double"))
     sketches = docs.groupBy("lang", "source").agg(
-        F.count("*").alias("documents"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
+        F.count_if(long_enough).alias("documents"), *(sketch.alias(name) for name, sketch in sketched.items())
     )
     sketches = sketches.checkpoint()
-    merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"{m}_of_lang") for m in MEASURES))
+    merged = sketches.groupBy("lang").agg(
+        F.sum("documents").alias("documents_of_lang"), *(F.kll_merge_agg_double(m).alias(f"{m}_of_lang") for m in sketched)
+    )
 
-    def highest(measure: str) -> Column:
-        own = F.when(F.col("documents") >= OWN_THRESHOLDS, F.col(measure)).otherwise(F.col(f"{measure}_of_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
-        return (high + RANGES * F.greatest(high - low, F.lit(MEASURES[measure]))).alias(f"most_{measure}")
+    def highest(measure: str, group: str = "") -> Column:
+        of, any_text = MEASURES[measure]
+        low, high = (F.kll_sketch_get_quantile_double(f"{measure}{group}", F.lit(q)) for q in (0.25, 0.75))
+        short = F.kll_sketch_get_quantile_double(f"{of}{group}", F.lit(SHORT))
+        usual = high + F.greatest(RANGES * (high - low), F.lit(any_text) / short)
+        return F.when(F.col(f"documents{group}") > 0, usual).otherwise(0.0)
 
-    return sketches.join(merged, "lang").select("lang", "source", *map(highest, MEASURES))
+    own = F.col("documents") / (F.col("documents") + EVEN_DOCUMENTS)
+    return sketches.join(merged, "lang").select(
+        "lang", "source", *((own * highest(m) + (1 - own) * highest(m, "_of_lang")).alias(f"most_{m}") for m in MEASURES)
+    )
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
