@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,9 +32,8 @@ OPAQUE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 KINDS = ["assign", "access", "hex", "opaque"]
 #: Bits per character from which a string counts as random.
 LEAST_ENTROPY = 3.5
-#: A string of more owners or repositories than this is a copied example.
+#: A string of more owners than this is a copied example; one owner may use it in any number of repositories.
 MOST_OWNERS = 1
-MOST_REPOSITORIES = 2
 
 
 def _entropy(value: str) -> float:
@@ -45,11 +46,14 @@ def _find(text: str) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     taken = sorted((start, end) for start, _, end, _ in found)
+    # How far the spans up to each one reach, as spans of different kinds may overlap.
+    reach = list(accumulate((end for _, end in taken), max))
     for match in OPAQUE.finditer(text):
         value = match[0]
         mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
         if mixed and _entropy(value) >= LEAST_ENTROPY:
-            if not any(start < match.end() and match.start() < end for start, end in taken):
+            before = bisect_left(taken, (match.end(),))
+            if not before or reach[before - 1] <= match.start():
                 found.append((match.start(), 3, match.end(), value))
     return sorted(found)
 
@@ -99,7 +103,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("owner", "repository").alias("repositories"))
         .checkpoint()
     )
-    live = (F.col("owners") <= MOST_OWNERS) & (F.col("repositories") <= MOST_REPOSITORIES)
+    live = F.col("owners") <= MOST_OWNERS
     judged = (
         candidates.join(spread, "value")
         .withColumn("live", live)
