@@ -23,6 +23,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: int = 1, most: int = SLICE_B
             end = max(begin + 1, int(np.searchsorted(size, size[begin] + most, "right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end
+    pa.default_memory_pool().release_unused()  # an idle worker would keep it from the next stage's
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import random
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.llm.batches import slices
 from panelcast.llm.tokens import read_vocabulary, text_encoder
 
 CAPACITY = 2048
@@ -27,7 +28,7 @@ SHARD_PIECES = 4000
 ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
-GENERATIONS = 6
+GENERATIONS = 20
 
 PIECE_FIELDS = [
     T.StructField("piece", T.IntegerType()),
@@ -46,7 +47,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
-        for batch in batches:
+        for batch in slices(batches):
             rows, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 ids = np.frombuffer(encoder.ids(text or "") + b"\0\0", "<u2").astype("<u4")
@@ -114,6 +115,30 @@ def best_fit(packing: Packing, pieces: list[int], lengths: list[int], capacity:
     return packing
 
 
+def refill(packing: Packing, loose: list[int], lengths: list[int], capacity: int) -> None:
+    """Swap single pieces for longer loose ones where these fit, so that only shorter pieces are left over.
+
+    `loose` is sorted by length and stays so."""
+    sizes = [lengths[piece] for piece in loose]
+    for k, members in enumerate(packing.bins):
+        gap = capacity - packing.fill[k]
+        if not gap or not loose:
+            continue
+        gain, at, out = 0, 0, 0
+        for place, piece in enumerate(members):
+            longest = bisect_right(sizes, lengths[piece] + gap) - 1
+            if longest >= 0 and sizes[longest] - lengths[piece] > gain:
+                gain, at, out = sizes[longest] - lengths[piece], longest, place
+        if gain:
+            piece = members[out]
+            packing.bins[k] = [*members[:out], loose.pop(at), *members[out + 1 :]]
+            packing.fill[k] += gain
+            del sizes[at]
+            at = bisect_left(sizes, lengths[piece])
+            sizes.insert(at, lengths[piece])
+            loose.insert(at, piece)
+
+
 def crossover(into: Packing, giver: Packing, lengths: list[int], capacity: int, rng: random.Random) -> Packing:
     """Inject well-filled sequences of one packing into another and repack what they displace."""
     ranked = sorted(range(len(giver.bins)), key=giver.fill.__getitem__, reverse=True)
@@ -128,8 +153,10 @@ def crossover(into: Packing, giver: Packing, lengths: list[int], capacity: int,
         else:
             bins.append(members)
             fill.append(into.fill[k])
-    displaced.sort(key=lengths.__getitem__, reverse=True)
-    return best_fit(Packing(bins, fill), displaced, lengths, capacity)
+    displaced.sort(key=lengths.__getitem__)
+    child = Packing(bins, fill)
+    refill(child, displaced, lengths, capacity)
+    return best_fit(child, displaced[::-1], lengths, capacity)
 
 
 def evolve(lengths: list[int], elites: list[Packing], capacity: int, seed: int) -> Packing:
