@@ -49,6 +49,8 @@ BROADCAST_ROWS = 100_000
 TASK_ROWS = 100_000
 #: Texts whose shingle sets one task writes.
 TASK_TEXTS = 1_000
+#: Text bytes shingled at once; that takes about 40 times their memory.
+SHINGLED_BYTES = 3_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -110,7 +112,7 @@ def signatures(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, most=SHINGLED_BYTES):
         texts = batch.column(1)
         row, shingle = shingles(texts)
         signature = signatures(row, shingle, len(texts))
@@ -134,7 +136,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, most=SHINGLED_BYTES):
         row, shingle = shingles(batch.column(1))
         offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
         sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle.astype(np.int64)))
