@@ -44,9 +44,14 @@ def latest_fetch_entries(summaries: DataFrame, known_ids: DataFrame | None = Non
     if known_ids is not None:
         ids = known_ids.select(F.col(known_ids.columns[0]).alias("element"))
         winners = winners.join(ids, "element", "left_semi")
-    fetches = join_small(
-        summaries.select("element", "fetch_id", "history"), winners, ["element", "fetch_id"], "left_semi"
+    return fetched_entries(
+        join_small(summaries.select("element", "fetch_id", "history"), winners, ["element", "fetch_id"], "left_semi")
     )
+
+
+def fetched_entries(fetches: DataFrame) -> DataFrame:
+    """Every history entry, typed and with its ``source_pos``, of fetches that
+    hold one fetch per element and maybe copies of it."""
     # Rows equal in fetch_id are copies, so one row per element is kept
     # before the list is exploded. The aggregate combines copies map-side: a
     # fetch landed many times costs one row per partition in the shuffle, and

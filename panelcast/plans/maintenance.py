@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from panelcast.operators.joins import join_small
 from panelcast.operators.materialize import materialize
 from panelcast.plans.fact import fact_table_frames
 from panelcast.plans.features import PLAYER_WINDOW, TRAIN_SHARE, training_rows
-from panelcast.plans.histories import HISTORY_COLUMNS, clean_histories, latest_fetch_entries, latest_fetches
+from panelcast.plans.histories import HISTORY_COLUMNS, clean_histories, fetched_entries, latest_fetches
 from panelcast.session import new_run_dir
 from panelcast.sources import schemas
 from panelcast.sources.csv import read_csv_table, write_csv_table
@@ -54,12 +54,15 @@ def _applied_fetches(summaries: DataFrame, raw_players: DataFrame | None) -> Dat
 def _with_matches(applied: DataFrame, summaries: DataFrame, buckets: int) -> DataFrame:
     """The rows to store for these fetches."""
     ids = applied.select(F.col("player_id").alias("element"), "fetch_id")
-    fetches = join_small(summaries, ids, ["element", "fetch_id"], "left_semi")
-    matches = clean_histories(latest_fetch_entries(fetches)).groupBy("player_id")
+    fetches = join_small(summaries.select("element", "fetch_id", "history"), ids, ["element", "fetch_id"], "left_semi")
+    matches = clean_histories(fetched_entries(fetches)).groupBy("player_id")
     matches = matches.agg(F.collect_list(F.struct(*_MATCH.fieldNames())).alias("matches"))
     stored = applied.join(matches, "player_id", "left").withColumn("buckets", F.lit(buckets))
-    bucket = F.pmod(F.xxhash64("player_id"), F.lit(buckets)).cast("int")
-    return stored.withColumn("bucket", bucket).select(*STORED_PLAYER.fieldNames())
+    return stored.withColumn("bucket", _bucket(buckets)).select(*STORED_PLAYER.fieldNames())
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("player_id"), F.lit(buckets)).cast("int")
 
 
 def build_history_store(
@@ -93,12 +96,13 @@ def merge_fetch_batch_into(spark: SparkSession, store: str, batch: DataFrame, ra
     before = stored.select("player_id", F.struct("fetched_at", "fetch_id").alias("before"))
     later = F.col("before").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("before"))
     newer = _applied_fetches(batch, raw_players).join(before, "player_id", "left").where(later).drop("before")
-    fresh = materialize(_with_matches(materialize(newer), batch, buckets))
-    touched = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
+    newer = materialize(newer)
+    touched = sorted(r[0] for r in newer.select(_bucket(buckets)).distinct().collect())
     if touched:
-        kept = read_partitions(spark, store, STORED_PLAYER, touched).join(fresh.select("player_id"), "player_id", "left_anti")
-        replace_partitions(kept.unionByName(fresh), store, "bucket", touched)
-    return fresh.count()
+        kept = read_partitions(spark, store, STORED_PLAYER, touched)
+        kept = join_small(kept, newer.select("player_id"), "player_id", "left_anti")
+        replace_partitions(kept.unionByName(_with_matches(newer, batch, buckets)), store, "bucket", touched)
+    return newer.count()
 
 
 def refresh_fact_partitions(spark: SparkSession, fact: DataFrame, table: str, from_gameweek: int) -> DataFrame:

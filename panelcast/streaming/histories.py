@@ -1,7 +1,8 @@
 """Keep the clean history current from the fetch log read as a stream.
 
-Landed fetch files are read with Structured Streaming (oldest files first);
-each micro-batch is merged into the history store with the same
+Structured Streaming says which fetch files have landed (oldest files first);
+the files of a micro-batch are then read as a table, so that each step reads
+only the columns it needs, and merged into the history store with the same
 rule as a batch merge: a player's rows change only for a fetch later than
 the applied one. Replaying a batch after a stop therefore changes nothing,
 and late-landing older fetches or repeated fetch ids are ignored. Progress
@@ -11,11 +12,17 @@ last committed batch ended.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.maintenance import merge_fetch_batch_into, read_history_store
 from panelcast.sources import schemas
 
+#: Read as patterns in a path unless they are escaped.
+GLOB_CHARACTERS = re.compile(r"[\\{}\[\]*?]")
+
 
 def run_incremental_histories(
     spark: SparkSession,
@@ -35,12 +42,16 @@ def run_incremental_histories(
     players = raw_players.select("id").distinct().cache()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_fetch_batch_into(spark, store, batch, players)
+        files = [GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(row.file_path)) for row in batch.distinct().collect()]
+        if files:
+            fetches = spark.read.schema(schemas.RAW_PLAYER_SUMMARIES).parquet(*files)
+            merge_fetch_batch_into(spark, store, fetches, players)
 
     stream = (
         spark.readStream.schema(schemas.RAW_PLAYER_SUMMARIES)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
+        .select("_metadata.file_path")
     )
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -69,3 +69,24 @@ def test_merge_that_empties_a_bucket_leaves_no_rows_of_it(spark):
     assert rows == [(11, 1, 3)]
     assert merge_fetch_batch_into(spark, store, batch, p) == 0
     assert read_history_store(spark, store).count() == 1
+
+
+def test_stream_batches_read_only_the_columns_that_a_step_needs(spark, monkeypatch):
+    from panelcast.session import new_run_dir
+    from panelcast.streaming import histories as stream
+
+    run = new_run_dir(spark, "stream [columns] of 100%25")
+    s, p = frames(spark, [summary(1, 10, 0, [entry(1, 4)]), summary(2, 10, 5, [entry(1, 5)])], [player(10)])
+    s.coalesce(1).write.parquet(f"{run}/landing")
+    merge, plans = stream.merge_fetch_batch_into, []
+
+    def watched(spark, store, batch, players):
+        plans.append(batch.select("element")._jdf.queryExecution().executedPlan().toString())
+        return merge(spark, store, batch, players)
+
+    monkeypatch.setattr(stream, "merge_fetch_batch_into", watched)
+    landing = stream.GLOB_CHARACTERS.sub(r"\\\g<0>", f"{run}/landing")
+    stream.run_incremental_histories(spark, landing, p, f"{run.replace('[', '').replace(']', '')}/store", f"{run}/progress")
+    assert len(plans) == 1 and "ReadSchema: struct<element:bigint>" in plans[0]
+    rows = stream.incremental_history_table(spark, f"{run.replace('[', '').replace(']', '')}/store").collect()
+    assert [(r.player_id, r.total_points) for r in rows] == [(10, 5)]
